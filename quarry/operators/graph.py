@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import materialize
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
@@ -45,17 +45,15 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFram
 
     Semi-naive evaluation: each round joins only the pairs found in the
     previous round (the frontier) to the edges, removes pairs already known,
-    and stops when the frontier is empty. Every round's new pairs are
-    checkpointed to the session's checkpoint folder, which cuts the lineage
-    and survives lost executors; the closure is the union of those rounds.
+    and stops when the frontier is empty. Every round's new pairs are written
+    below the session's checkpoint folder and read back, which cuts the
+    lineage and survives lost executors; the closure is the union of those
+    rounds.
     Raises ``IterationLimitReached`` rather than returning a partial answer.
     """
-    checkpoint_root(edges.sparkSession)
-    base = (
-        edges.select("src", "dst")
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
+    base = materialize(
+        edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
+        "closure-edges",
     )
     rounds = [base]
     frontier = base
@@ -67,7 +65,7 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFram
             .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
             .distinct()
         )
-        new = step.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        new = materialize(step.join(known, ["src", "dst"], "left_anti"), "closure-round")
         if new.isEmpty():
             return known
         rounds.append(new)

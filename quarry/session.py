@@ -46,3 +46,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier such as ``members_3f2a9c``."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet to a new folder below the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` and survives lost executors, and
+    the re-read plan carries no constraints from the plan that produced it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -65,11 +65,11 @@ def _norm(v):
             return "nan"
         return round(v, 6)
     if isinstance(v, dict):
-        return tuple(sorted(v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     return v
 
 
