@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.text import number_lines, read_lines
+
 ENTRY_COLUMNS = ("i", "j", "v")
 
 
@@ -190,3 +192,27 @@ def entries_at(m: Matrix, coords: DataFrame) -> DataFrame:
     return inside.join(m.entries, ["i", "j"], "left").select(
         "i", "j", F.coalesce(F.col("v"), F.lit(0).cast("bigint")).alias("v")
     )
+
+
+def load_text(spark, path: str, sep: str = " ") -> Matrix:
+    """Matrix of a text file (or folder of part files) with one matrix row per line.
+
+    Row i is the i-th line (0-based) in file then line order, however the
+    input is split across tasks; column j is the j-th field.
+    """
+    lines = read_lines(spark, path)
+    numbered = number_lines(lines)
+    fields = F.filter(F.split(F.col("value"), "\\Q" + sep + "\\E", -1), lambda f: f != F.lit(""))
+    entries = numbered.select(F.col("line_no").alias("i"), F.posexplode(fields).alias("j", "raw")).select(
+        "i", F.col("j").cast("bigint"), F.col("raw").cast("bigint").alias("v")
+    )
+    shape = numbered.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(fields)).alias("w")).first()
+    return Matrix(entries, int(shape["n"]), int(shape["w"] or 0))
+
+
+def save_text(m: Matrix, path: str, sep: str = " ") -> None:
+    """Write a matrix as text, one line of values per row in row order (zeros filled in)."""
+    rows = dense_rows(m).orderBy("i")
+    rows.select(F.array_join(F.transform("values", lambda v: v.cast("string")), sep).alias("value")).write.option(
+        "lineSep", "\n"
+    ).text(path)
