@@ -53,18 +53,35 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
+
+
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write (key, value) pairs as an uncompressed Hadoop sequence file.
 
     Sequence files are only reachable through the RDD API, so this is the
-    one writer that converts rows to Python pairs.
+    one writer that converts rows to Python pairs. The writable class of the
+    key follows the first record, so integer keys are written as
+    ``IntWritable`` when every key fits in 32 bits and as ``Text`` (decimal
+    digits) otherwise, never a mix; ``read_sequence_file`` restores them.
     """
-    df.select(key, value).rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    pairs = df.select(key, value)
+    if isinstance(df.schema[key].dataType, T.IntegralType):
+        lo, hi = pairs.agg(F.min(key), F.max(key)).first()
+        if lo is not None and (lo < INT32_MIN or hi > INT32_MAX):
+            pairs = pairs.select(F.col(key).cast("string"), value)
+    pairs.rdd.map(tuple).saveAsSequenceFile(path)
 
 
 def read_sequence_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """(key, value) records of a sequence file as a DataFrame with ``schema``."""
+    """(key, value) records of a sequence file as a DataFrame with ``schema``.
+
+    Keys stored as text are converted back when the schema's key is an
+    integer type.
+    """
     rdd = spark.sparkContext.sequenceFile(path)
+    if isinstance(schema[0].dataType, T.IntegralType):
+        rdd = rdd.map(lambda kv: (int(kv[0]) if kv[0] is not None else None, kv[1]))
     return spark.createDataFrame(rdd, schema)
 
 
