@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 WHITESPACE = "[ \\t\\n\\r\\f]+"
 
 
+def split_words(text: Column) -> Column:
+    """The text split on separator runs; may hold empty strings at either end.
+
+    Callers explode it and drop empty strings with a plain filter, which
+    stays inside whole-stage code generation.
+    """
+    return F.split(text, WHITESPACE, -1)
+
+
 def tokens(text: Column) -> Column:
     """Maximal runs of non-separator characters, in order, repeats kept.
 
     Case, punctuation and Unicode are left as given; a no-break space is not a
     separator. A null text gives a null array, which ``explode`` skips.
     """
-    return F.filter(F.split(text, WHITESPACE, -1), lambda t: t != F.lit(""))
+    return F.filter(split_words(text), lambda t: t != F.lit(""))
 
 
 def letters(text: Column) -> Column:

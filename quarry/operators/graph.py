@@ -40,16 +40,21 @@ class IterationLimitReached(RuntimeError):
     """Raised instead of returning a partial closure."""
 
 
-def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """All distinct pairs (src, dst) linked by a path of one or more edges.
 
-    Semi-naive evaluation: each round joins only the pairs found in the
-    previous round (the frontier) to the edges, removes pairs already known,
-    and stops when the frontier is empty. Every round's new pairs are written
-    below the session's checkpoint folder and read back, which cuts the
-    lineage and survives lost executors; the closure is the union of those
-    rounds.
-    Raises ``IterationLimitReached`` rather than returning a partial answer.
+    Semi-naive path doubling. After round k the known pairs R hold every
+    pair at distance at most 2^k and the frontier D the pairs first found in
+    round k. Every pair at distance up to 2^(k+1) joins two known pairs, and
+    at least one of them is in D (otherwise it was known already), so round
+    k+1 only joins D with R on both sides, removes known pairs and stops when
+    nothing is new: about log2 of the longest shortest path rounds, instead
+    of one round per edge of that path.
+
+    Each round's new pairs are written below the session's checkpoint folder
+    and read back, which cuts the lineage and survives lost executors; R is
+    the union of those rounds. Raises ``IterationLimitReached`` rather than
+    return a partial answer.
     """
     base = materialize(
         edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
@@ -59,13 +64,13 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFram
     frontier = base
     for _ in range(max_iterations):
         known = reduce(DataFrame.unionByName, rounds)
-        step = (
-            frontier.alias("f")
-            .join(base.alias("e"), F.col("f.dst") == F.col("e.src"))
-            .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
-            .distinct()
+        after = frontier.alias("d").join(known.alias("r"), F.col("d.dst") == F.col("r.src")).select(
+            F.col("d.src").alias("src"), F.col("r.dst").alias("dst")
         )
-        new = materialize(step.join(known, ["src", "dst"], "left_anti"), "closure-round")
+        before = known.alias("r").join(frontier.alias("d"), F.col("r.dst") == F.col("d.src")).select(
+            F.col("r.src").alias("src"), F.col("d.dst").alias("dst")
+        )
+        new = materialize(after.unionByName(before).distinct().join(known, ["src", "dst"], "left_anti"), "closure-round")
         if new.isEmpty():
             return known
         rounds.append(new)
@@ -73,7 +78,7 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFram
     raise IterationLimitReached(f"transitive closure did not converge in {max_iterations} rounds")
 
 
-def reach_counts(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def reach_counts(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Per vertex of any edge, the number of distinct vertices it reaches.
 
     A vertex counts itself only through a cycle or a self edge; a vertex with

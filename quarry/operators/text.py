@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import letters, tokens
+from quarry.functions.partitioning import spread_for_cpu
+from quarry.functions.text import letters, split_words
 
 
 def word_count(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -17,7 +18,9 @@ def word_count(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def keyed_word_count(texts: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
     """Token counts kept apart per ``keys`` (for example a folder of a text tree)."""
-    words = texts.select(*keys, F.explode(tokens(F.col(text_col))).alias("word"))
+    words = spread_for_cpu(texts.select(*keys, text_col)).select(
+        *keys, F.explode(split_words(F.col(text_col))).alias("word")
+    ).where(F.col("word") != "")
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -48,7 +51,9 @@ def inverted_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Tokens are made distinct inside each document before the shuffle, so a
     document contributes one row per word however often it repeats.
     """
-    pairs = docs.select(id_col, F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("word"))
+    pairs = spread_for_cpu(docs.select(id_col, text_col)).select(
+        id_col, F.explode(F.array_distinct(split_words(F.col(text_col)))).alias("word")
+    ).where(F.col("word") != "")
     return pairs.groupBy("word").agg(
         F.array_sort(F.collect_list(id_col)).alias(f"{id_col}s"),
         F.count(F.lit(1)).alias("n_docs"),

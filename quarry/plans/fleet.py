@@ -87,7 +87,7 @@ SELECT ow[i] AS src, ow[i + 1] AS dst FROM o, range(1, len(ow)) AS t(i)
 """
 
 
-def ownership_reach(spark: SparkSession, data_dir: str, max_iterations: int = 1000) -> DataFrame:
+def ownership_reach(spark: SparkSession, data_dir: str, max_iterations: int = 100) -> DataFrame:
     """For every owner in a resale chain, how many later owners it reaches."""
     counts = G.reach_counts(resale_graph(spark, data_dir), max_iterations)
     return counts.withColumnRenamed("vertex", "owner")

@@ -43,7 +43,7 @@ SELECT src, list_sort(list(dst)) AS neighbors FROM ({RESALE_EDGES_SQL}) GROUP BY
 """
 
 
-def transitive_closure(spark: SparkSession, data_dir: str, max_iterations: int = 1000) -> DataFrame:
+def transitive_closure(spark: SparkSession, data_dir: str, max_iterations: int = 100) -> DataFrame:
     """All pairs of owners linked by a chain of resales."""
     return G.transitive_closure(resale_graph(spark, data_dir), max_iterations)
 
