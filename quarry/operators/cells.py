@@ -126,11 +126,18 @@ def apply_cell_changes(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     keys = cells.select(*CELL_KEY).unionByName(cell_level.select(*CELL_KEY)).distinct()
 
     # Deletes of a whole family or row become one delete per covered cell.
-    fam_del = muts.where((op == DELETE) & F.col("family").isNotNull() & F.col("qualifier").isNull())
-    row_del = muts.where((op == DELETE) & F.col("family").isNull())
-    covered = keys.join(fam_del.select("row_key", "family", "seq"), ["row_key", "family"]).unionByName(
-        keys.join(row_del.select("row_key", "seq"), "row_key")
-    ).select(*CELL_KEY, "seq", F.lit(DELETE).alias("op"), F.lit(None).cast("string").alias("value"))
+    # Only the last such delete can be a cell's last reset, so each family
+    # and row is first reduced to its latest delete: a row with many cells
+    # and many deletes then costs one joined row per cell, not one per pair.
+    fam_del = muts.where((op == DELETE) & F.col("family").isNotNull() & F.col("qualifier").isNull()).groupBy(
+        "row_key", "family"
+    ).agg(F.max("seq").alias("seq"))
+    row_del = muts.where((op == DELETE) & F.col("family").isNull()).groupBy("row_key").agg(
+        F.max("seq").alias("seq")
+    )
+    covered = keys.join(fam_del, ["row_key", "family"]).unionByName(keys.join(row_del, "row_key")).select(
+        *CELL_KEY, "seq", F.lit(DELETE).alias("op"), F.lit(None).cast("string").alias("value")
+    )
 
     resets = (
         cells.select(*CELL_KEY, base_seq.alias("seq"), F.lit(PUT).alias("op"), "value")

@@ -53,29 +53,37 @@ def vehicle_journeys(trace: DataFrame) -> DataFrame:
     )
 
 
-def arrival_order_audit(sightings: DataFrame) -> DataFrame:
-    """Per plate: rows, and whether ts_ms strictly rises (or falls) in arrival order.
-
-    Arrival order is (received_at, ts_ms, x, y). Instead of a window per
-    plate, which would put a very busy plate into one task, every row gets a
-    global index from a range-partitioned sort and is joined to its
-    predecessor by index: a uniform equi-join, then a partially aggregated
-    ``groupBy``.
+def series_order_audit(df: DataFrame, series: str, order: list[str], value: str) -> DataFrame:
+    """Per series: rows, and whether ``value`` strictly rises (or falls) along ``order``.
+
+    Equal neighbours fail both checks; a series of one row passes both.
+    Instead of a window per series, which would put a very long series into
+    one task, every row gets a global index from a range-partitioned sort and
+    is joined to its predecessor by index: a uniform equi-join, then a
+    partially aggregated ``groupBy``.
     """
-    order = ["plate", "received_at", "ts_ms", "x", "y"]
-    rows = with_row_index(sightings.select(*order), order, "idx").select("idx", "plate", "ts_ms")
-    prev = rows.select(
-        (F.col("idx") + 1).alias("idx"), F.col("plate").alias("_pplate"), F.col("ts_ms").alias("_pts")
+    cols = list(dict.fromkeys([series, *order, value]))
+    rows = with_row_index(df.select(*cols), [series, *order], "_idx").select(
+        "_idx", F.col(series).alias("_s"), F.col(value).alias("_v")
     )
-    pairs = rows.join(prev, "idx", "left")
-    same = F.col("_pplate").isNotNull() & (F.col("_pplate") == F.col("plate"))
-    return pairs.groupBy("plate").agg(
+    prev = rows.select((F.col("_idx") + 1).alias("_idx"), F.col("_s").alias("_ps"), F.col("_v").alias("_pv"))
+    pairs = rows.join(prev, "_idx", "left")
+    same = F.col("_ps").isNotNull() & (F.col("_ps") == F.col("_s"))
+    return pairs.groupBy(F.col("_s").alias(series)).agg(
         F.count(F.lit(1)).alias("n"),
-        F.bool_and(~same | (F.col("ts_ms") > F.col("_pts"))).alias("ascending"),
-        F.bool_and(~same | (F.col("ts_ms") < F.col("_pts"))).alias("descending"),
+        F.bool_and(~same | (F.col("_v") > F.col("_pv"))).alias("ascending"),
+        F.bool_and(~same | (F.col("_v") < F.col("_pv"))).alias("descending"),
     )
 
 
+def arrival_order_audit(sightings: DataFrame) -> DataFrame:
+    """Per plate: rows, and whether ts_ms strictly rises (or falls) in arrival order.
+
+    Arrival order is (received_at, ts_ms, x, y).
+    """
+    return series_order_audit(sightings, "plate", ["received_at", "ts_ms", "x", "y"], "ts_ms")
+
+
 def sighting_hotspots(trace: DataFrame, cell_km: int = 10) -> DataFrame:
     """Grid hotspots of stolen-vehicle sightings.
 

@@ -3,13 +3,14 @@ an inverted index and text-tree reading."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as X
 from quarry.plans.outputs import output_path
 from quarry.sources import sinks
 from quarry.sources.tables import read_table
+from quarry.functions.text import tokens
 from quarry.sources.text import read_text_tree
 
 
@@ -72,6 +73,16 @@ FROM ({TOKENS_SQL}) GROUP BY word
 """
 
 
-def folder_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Lines per folder of a text tree, read recursively."""
-    return read_text_tree(spark, root).groupBy("dir").agg(F.count(F.lit(1)).alias("lines"))
+def aggregate_text_files(
+    spark: SparkSession, root: str, emit: Column | None = None, reduce: Column | None = None
+) -> DataFrame:
+    """Keyed reduction over every line of every file below ``root``, kept apart per folder.
+
+    ``emit`` turns a line (column ``line``) into an array of items and
+    ``reduce`` aggregates the rows of one (dir, item); the default counts
+    words. Returns (dir, item, value).
+    """
+    lines = read_text_tree(spark, root)
+    emit = emit if emit is not None else tokens(F.col("line"))
+    reduce = reduce if reduce is not None else F.count(F.lit(1))
+    return X.aggregate_by_key(lines, ["dir"], emit, reduce)

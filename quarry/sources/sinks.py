@@ -85,6 +85,12 @@ def read_sequence_file(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.createDataFrame(rdd, schema)
 
 
+def read_catalog_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Full scan of a catalog table, optionally pruned to ``columns``."""
+    df = spark.table(table)
+    return df.select(*columns) if columns else df
+
+
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """``CREATE NAMESPACE IF NOT EXISTS``, optionally at an explicit location."""
     loc = f" LOCATION '{location}'" if location else ""

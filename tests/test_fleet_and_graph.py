@@ -117,3 +117,10 @@ def test_vertices_reverse_neighbors_and_text(spark, tmp_path):
     G.edge_lines(edges).select("line").write.text(path)
     loaded = G.parse_edge_lines(spark.read.text(path))
     assert sorted(loaded.collect()) == sorted(edges.collect())
+
+
+def test_series_audit_on_any_table(spark):
+    df = spark.createDataFrame([("s", 1, 3), ("s", 2, 4), ("s", 3, 5), ("t", 1, 13), ("t", 2, 4), ("t", 3, 6)],
+                               "series string, pos int, v int")
+    got = {r.series: (r.n, r.ascending, r.descending) for r in V.series_order_audit(df, "series", ["pos"], "v").collect()}
+    assert got == {"s": (3, True, False), "t": (3, False, False)}

@@ -108,3 +108,14 @@ def test_catalog_tables(spark, tmp_path):
     assert spark.catalog.databaseExists(ns)
     sinks.drop_table(spark, f"{ns}.t2", ns)
     assert not spark.catalog.databaseExists(ns)
+
+
+def test_tree_aggregation_per_folder(spark, tmp_path):
+    from quarry.plans.text import aggregate_text_files
+
+    (tmp_path / "a").mkdir()
+    (tmp_path / "b").mkdir()
+    (tmp_path / "a" / "f.txt").write_text("x y x\n")
+    (tmp_path / "b" / "g.txt").write_text("x\n")
+    got = {(r.dir, r.item): r.value for r in aggregate_text_files(spark, str(tmp_path)).collect()}
+    assert got == {("a", "x"): 2, ("a", "y"): 1, ("b", "x"): 1}
