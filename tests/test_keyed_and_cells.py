@@ -21,6 +21,7 @@ def members(spark, rows):
 
 
 def test_apply_changes_latest_wins_whatever_the_arrival(spark):
+    # Made-up member changes and mail addresses for the test.
     rows = [
         (1, "u1", "upsert", "a@x", 1990, {"rock": 5}, D(2024, 1, 1)),
         (2, "u1", "delete", None, None, None, D(2024, 2, 1)),
