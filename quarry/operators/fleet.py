@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ranking import with_position, with_row_index
+from quarry.operators.graph import connected_components
 
 STOLEN = "vole"  # registry status of a vehicle reported stolen
 
@@ -84,33 +85,57 @@ def arrival_order_audit(sightings: DataFrame) -> DataFrame:
     return series_order_audit(sightings, "plate", ["received_at", "ts_ms", "x", "y"], "ts_ms")
 
 
-def sighting_hotspots(trace: DataFrame, cell_km: int = 10) -> DataFrame:
-    """Grid hotspots of stolen-vehicle sightings.
+def _cell_id(cx, cy):
+    """Text id ``x:y`` of a grid cell; any total order serves as a component label."""
+    return F.concat(cx.cast("string"), F.lit(":"), cy.cast("string"))
 
-    Positions are snapped to square cells of ``cell_km``; each occupied cell
-    reports its sightings, distinct plates and centroid, ranked by sightings
-    (ties to the lower cell). A partially aggregated ``groupBy`` on the cell,
-    so a crowded cell costs one row per map task.
+
+def sighting_hotspots(trace: DataFrame, cell_km: int = 25, min_sightings: int = 3) -> DataFrame:
+    """Hotspots of stolen-vehicle sightings: connected groups of dense grid cells.
+
+    Positions are snapped to square cells of ``cell_km``. A cell with at
+    least ``min_sightings`` sightings is dense; dense cells that touch (side
+    or corner) form one hotspot, found as connected components of the
+    cell-adjacency graph. Each hotspot reports its cells, sightings, distinct
+    plates, centroid and bounding box, ranked by sightings (ties
+    to the smaller hotspot id). Every step is a partially aggregated
+    ``groupBy`` or a join on cell ids, so a crowded cell costs one row per
+    map task.
     """
-    cells = trace.select(
-        F.floor(F.col("x") / cell_km).cast("bigint").alias("cell_x"),
-        F.floor(F.col("y") / cell_km).cast("bigint").alias("cell_y"),
-        "plate", "x", "y",
-    )
-    per_cell = cells.groupBy("cell_x", "cell_y").agg(
+    cx = F.floor(F.col("x") / cell_km).cast("bigint")
+    cy = F.floor(F.col("y") / cell_km).cast("bigint")
+    located = trace.select(cx.alias("cell_x"), cy.alias("cell_y"), "plate", "x", "y")
+    cells = located.groupBy("cell_x", "cell_y").agg(
         F.count(F.lit(1)).alias("sightings"),
-        F.approx_count_distinct("plate", 0.01).alias("plates_est"),
-        F.avg("x").alias("center_x"),
-        F.avg("y").alias("center_y"),
+        F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"),
+        F.min("x").alias("x_min"), F.max("x").alias("x_max"), F.min("y").alias("y_min"), F.max("y").alias("y_max"),
+    )
+    dense = cells.where(F.col("sightings") >= min_sightings).withColumn(
+        "vertex", _cell_id(F.col("cell_x"), F.col("cell_y"))
+    )
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)])
+    near = dense.select("vertex", "cell_x", "cell_y", F.explode(offsets).alias("o")).select(
+        F.col("vertex").alias("src"), _cell_id(F.col("cell_x") + F.col("o.dx"), F.col("cell_y") + F.col("o.dy")).alias("dst")
+    )
+    edges = near.join(dense.select(F.col("vertex").alias("dst")), "dst")
+    components = connected_components(dense.select("vertex"), edges)
+    plates = (
+        located.select(_cell_id(F.col("cell_x"), F.col("cell_y")).alias("vertex"), "plate").distinct()
+        .join(components, "vertex").select(F.col("component").alias("hotspot"), "plate").distinct()
+        .groupBy("hotspot").agg(F.count(F.lit(1)).alias("plates"))
     )
-    return with_position(
-        per_cell,
-        [F.col("sightings").desc(), F.col("cell_x").asc(), F.col("cell_y").asc()],
-        "rank",
-    ).select(
-        "rank", "cell_x", "cell_y",
-        (F.col("cell_x") * cell_km).alias("x_min"), (F.col("cell_y") * cell_km).alias("y_min"),
-        "sightings", "plates_est", "center_x", "center_y",
+    spots = dense.join(components, "vertex").groupBy(F.col("component").alias("hotspot")).agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("sightings").alias("sightings"),
+        (F.sum("sum_x") / F.sum("sightings")).alias("center_x"),
+        (F.sum("sum_y") / F.sum("sightings")).alias("center_y"),
+        F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max"),
+        F.min("y_min").alias("y_min"), F.max("y_max").alias("y_max"),
+    ).join(plates, "hotspot")
+    ranked = with_position(spots, [F.col("sightings").desc(), F.col("hotspot").asc()], "rank")
+    return ranked.select(
+        "rank", "hotspot", "cells", "sightings", "plates", "center_x", "center_y", "x_min", "x_max", "y_min", "y_max"
     )
 
 

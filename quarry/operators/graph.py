@@ -89,3 +89,31 @@ def reach_counts(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     return graph_vertices(edges).join(counts, "vertex", "left").select(
         "vertex", F.coalesce(F.col("reachable"), F.lit(0).cast("bigint")).alias("reachable")
     )
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+    """(vertex, component): each vertex labelled with the smallest vertex of its component.
+
+    Edges count in both directions. Each round every vertex takes the
+    smallest label among itself and its neighbours; rounds stop when no
+    label changes, after about as many rounds as the widest component's
+    diameter. Labels are written below the checkpoint folder every round.
+    Raises ``IterationLimitReached`` rather than return partial components.
+    """
+    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = materialize(links.where(F.col("src") != F.col("dst")).distinct(), "components-links")
+    labels = materialize(vertices.select(F.col("vertex"), F.col("vertex").alias("component")).distinct(), "components")
+    for _ in range(max_iterations):
+        offered = links.join(labels.withColumnRenamed("vertex", "dst"), "dst").groupBy(
+            F.col("src").alias("vertex")
+        ).agg(F.min("component").alias("offer"))
+        nxt = labels.join(offered, "vertex", "left").select(
+            "vertex",
+            F.when(F.col("offer") < F.col("component"), F.col("offer")).otherwise(F.col("component")).alias("component"),
+            (F.col("offer") < F.col("component")).alias("_moved"),
+        )
+        nxt = materialize(nxt, "components")
+        if nxt.where(F.col("_moved")).isEmpty():
+            return nxt.drop("_moved")
+        labels = nxt.drop("_moved")
+    raise IterationLimitReached(f"connected components did not converge in {max_iterations} rounds")

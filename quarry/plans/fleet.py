@@ -67,9 +67,11 @@ FROM o GROUP BY plate
 """
 
 
-def sighting_hotspots(spark: SparkSession, data_dir: str, cell_km: int = 10) -> DataFrame:
-    """Grid cells where stolen vehicles are sighted most, ranked by sightings."""
-    return V.sighting_hotspots(stolen_trace(spark, data_dir), cell_km)
+def sighting_hotspots(
+    spark: SparkSession, data_dir: str, cell_km: int = 25, min_sightings: int = 3
+) -> DataFrame:
+    """Hotspots where stolen vehicles are sighted most: connected dense grid cells, ranked."""
+    return V.sighting_hotspots(stolen_trace(spark, data_dir), cell_km, min_sightings)
 
 
 def resale_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,24 @@ def test_series_audit_on_any_table(spark):
                                "series string, pos int, v int")
     got = {r.series: (r.n, r.ascending, r.descending) for r in V.series_order_audit(df, "series", ["pos"], "v").collect()}
     assert got == {"s": (3, True, False), "t": (3, False, False)}
+
+
+def test_connected_components_match_search(spark):
+    edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f")]
+    vertices = spark.createDataFrame([(v,) for v in "abcdefg"], "vertex string")
+    comp = {r.vertex: r.component for r in
+            G.connected_components(vertices, spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert comp == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "f", "g": "g"}
+
+
+def test_hotspots_join_touching_dense_cells(spark):
+    regs = spark.createDataFrame([("S1", 2020, "vole", "m", {2020: "o"}), ("S2", 2020, "vole", "m", {2020: "o"})],
+                                 SCHEMAS["registrations"])
+    pts = []
+    for i, (x, y) in enumerate([(1, 1), (2, 2), (3, 3), (11, 11), (12, 12), (13, 13), (-51, -51), (-52, -52), (-53, -53),
+                                (95, 95)]):
+        pts.append((1000 + i, "S1" if i % 2 else "S2", x, y, AT))
+    trace = V.trace_stolen(spark.createDataFrame(pts, SCHEMAS["sightings"]), regs)
+    spots = V.sighting_hotspots(trace, cell_km=10, min_sightings=3).orderBy("rank").collect()
+    assert [(r.rank, r.cells, r.sightings, r.plates) for r in spots] == [(1, 2, 6, 2), (2, 1, 3, 2)]
+    assert spots[0].center_x == 7.0 and spots[1].x_min == -53
