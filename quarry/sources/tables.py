@@ -63,7 +63,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sightings": _schema(
         ("ts_ms", _L), ("plate", _S), ("x", _L), ("y", _L), ("received_at", _TS),
     ),
-    # shared tables used as stand-ins by some jobs
+    # general tables: events, vectors, documents, customers and orders
     "events": _schema(
         ("event_id", _L), ("ts", _TS), ("user_id", _L), ("event_type", _S),
         ("value", _D), ("props", _S),
