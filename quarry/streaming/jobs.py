@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.ranking import best_per_group
-from quarry.functions.search import half_hour_slot
 from quarry.operators import keyed as K
 from quarry.operators import listening as L
 from quarry.operators import search as S
@@ -167,28 +166,26 @@ def stream_parse_search_log(lines: DataFrame, base: str, trigger: Trigger | None
 def stream_keyword_slots(lines: DataFrame, base: str, trigger: Trigger | None = None) -> DataFrame:
     """Keep the top keyword per (month, half hour) current while search lines stream in.
 
-    Keyword counts per (month, slot, keyword) live in Spark state; each batch
-    writes the counts it changed and republishes the top keywords to
-    ``top/``. Returns the top keywords as last published.
+    Keyword counts per (month, slot, keyword) live in Spark state, which
+    survives restarts through the checkpoint. After each batch the complete
+    count table (one row per keyword of each slot, bounded by the
+    vocabulary, not by the log) is reduced to the top keywords and published
+    to ``top/``. Returns the top keywords as last published.
     """
     valid, _ = S.parse_search_log(lines)
-    occurrences = valid.select(
-        F.month("ts").cast("int").alias("month"), half_hour_slot(F.col("ts")).alias("slot"),
-        F.explode("keywords").alias("keyword"),
+    counts = S.keyword_occurrences(valid).groupBy("month", "slot", "keyword").agg(
+        F.count(F.lit(1)).alias("occurrences")
     )
-    counts = occurrences.groupBy("month", "slot", "keyword").agg(F.count(F.lit(1)).alias("occurrences"))
-    spark = lines.sparkSession
-    updates = f"{base}/keyword_counts/updates"
     top_path = f"{base}/top"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
-        current = _latest(spark, updates, ["month", "slot", "keyword"])
-        top = best_per_group(current, ["month", "slot"], "keyword", "occurrences", "total_keywords")
-        top.select("month", "slot", "keyword", "occurrences", "total_keywords").write.mode("overwrite").parquet(top_path)
+        top = best_per_group(batch, ["month", "slot"], "keyword", "occurrences", "total_keywords")
+        top.select("month", "slot", "keyword", "occurrences", "total_keywords").write.mode("overwrite").parquet(
+            top_path
+        )
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(publish), base, "keyword_slots", trigger)
-    return spark.read.parquet(top_path)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), base, "keyword_slots", trigger)
+    return lines.sparkSession.read.parquet(top_path)
 
 
 def unit_circle_hit(x: Column, y: Column) -> Column:
