@@ -140,18 +140,24 @@ def approx_listeners_per_track(lines: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, rejected): clean lines have every counter non-null and at least 0.
+def tag_invalid_lines(lines: DataFrame) -> DataFrame:
+    """Add ``reason``: null for a clean line, else ``null counter`` or ``negative counter``.
 
-    Rejected lines carry ``reason``: ``null counter`` or ``negative counter``.
+    A line is clean when local, radio and skip are all non-null and at least 0.
     """
     null_any = F.lit(False)
     neg_any = F.lit(False)
     for c in COUNTERS:
         null_any = null_any | F.col(c).isNull()
         neg_any = neg_any | (F.col(c) < 0)
-    reason = F.when(null_any, F.lit("null counter")).when(neg_any, F.lit("negative counter"))
-    tagged = lines.withColumn("reason", reason)
+    return lines.withColumn(
+        "reason", F.when(null_any, F.lit("null counter")).when(neg_any, F.lit("negative counter"))
+    )
+
+
+def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, rejected): clean lines, and the others with their ``reason``."""
+    tagged = tag_invalid_lines(lines)
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull())
     return clean, rejected

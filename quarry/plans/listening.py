@@ -167,26 +167,30 @@ SELECT year, month, rank, track, plays FROM r WHERE rank <= 10
 
 
 def validate_listens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Clean lines of the log; rejected lines go to a quarantine table with a reason.
+    """Clean lines of the log; rejected lines go to a quarantine with a reason.
 
-    Writes ``clean/``, ``quarantine/`` and ``report/`` (counts of clean,
-    rejected and repeated lines) below the output folder; returns the clean
-    lines as stored.
+    The log is deduplicated once and written once, split by folder:
+    ``lines/status=clean`` and ``lines/status=quarantine`` (the latter with
+    its ``reason``). ``report/`` holds the counts of clean, rejected and
+    repeated lines. Returns the clean lines as stored.
     """
     base = output_path(spark, "validate_listens", out)
     raw = read_table(spark, data_dir, "listens")
-    distinct = L.distinct_lines(raw)
-    clean, rejected = L.split_valid_lines(distinct)
-    stored = write_parquet(clean, f"{base}/clean")
-    quarantined = write_parquet(rejected, f"{base}/quarantine")
-    n_clean, n_rejected = stored.count(), quarantined.count()
+    tagged = L.tag_invalid_lines(L.distinct_lines(raw)).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    tagged.write.mode("overwrite").partitionBy("status").parquet(f"{base}/lines")
+    stored = spark.read.schema(tagged.schema).parquet(f"{base}/lines")
+    clean = stored.where(F.col("status") == "clean").select(*raw.columns)
+    quarantined = stored.where(F.col("status") == "quarantine").drop("status")
+    n_clean, n_rejected = clean.count(), quarantined.count()
     counts = spark.createDataFrame(
         [("clean", n_clean), ("rejected", n_rejected),
          ("repeated", raw.count() - n_clean - n_rejected)],
         "kind string, lines bigint",
     )
     counts.write.mode("overwrite").parquet(f"{base}/report")
-    return stored
+    return clean
 
 
 VALIDATE_LISTENS_SQL = """
