@@ -45,6 +45,20 @@ def trace_stolen(sightings: DataFrame, registrations: DataFrame) -> DataFrame:
     return kept.select("plate", "ts_ms", "x", "y").dropDuplicates()
 
 
+def journey_points(trace: DataFrame) -> DataFrame:
+    """Flat journeys: each distinct point of each plate with its 1-based step number.
+
+    The flat form of ``vehicle_journeys``: steps come from a range-partitioned
+    sort, so a plate with very many points is never gathered into one row.
+    """
+    points = trace.select("plate", "ts_ms", "x", "y").dropDuplicates()
+    indexed = with_row_index(points, ["plate", "ts_ms", "x", "y"], "_i")
+    first = indexed.groupBy("plate").agg(F.min("_i").alias("_i0"))
+    return indexed.join(first, "plate").select(
+        "plate", (F.col("_i") - F.col("_i0") + 1).alias("step"), "ts_ms", "x", "y"
+    )
+
+
 def vehicle_journeys(trace: DataFrame) -> DataFrame:
     """Per plate, its distinct points sorted by (ts_ms, x, y) and their number."""
     points = trace.select("plate", "ts_ms", "x", "y").dropDuplicates()

@@ -45,15 +45,24 @@ def letter_count(texts: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def word_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Flat (word, id) rows: each document once per distinct word it contains.
+
+    The flat form of the inverted index, for consumers that should not build
+    one array per word (a word found in most documents makes one huge row).
+    """
+    return spread_for_cpu(docs.select(id_col, text_col)).select(
+        id_col, F.explode(F.array_distinct(split_words(F.col(text_col)))).alias("word")
+    ).where(F.col("word") != "")
+
+
 def inverted_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every token, the ascending distinct ids of the documents containing it.
 
     Tokens are made distinct inside each document before the shuffle, so a
     document contributes one row per word however often it repeats.
     """
-    pairs = spread_for_cpu(docs.select(id_col, text_col)).select(
-        id_col, F.explode(F.array_distinct(split_words(F.col(text_col)))).alias("word")
-    ).where(F.col("word") != "")
+    pairs = word_documents(docs, id_col, text_col)
     return pairs.groupBy("word").agg(
         F.array_sort(F.collect_list(id_col)).alias(f"{id_col}s"),
         F.count(F.lit(1)).alias("n_docs"),

@@ -145,3 +145,12 @@ def test_hotspots_join_touching_dense_cells(spark):
     spots = V.sighting_hotspots(trace, cell_km=10, min_sightings=3).orderBy("rank").collect()
     assert [(r.rank, r.cells, r.sightings, r.plates) for r in spots] == [(1, 2, 6, 2), (2, 1, 3, 2)]
     assert spots[0].center_x == 7.0 and spots[1].x_min == -53
+
+
+def test_flat_journeys_number_steps_in_time_order(spark):
+    trace = spark.createDataFrame(
+        [("P", 30, 1, 1), ("P", 10, 5, 5), ("P", 10, 5, 5), ("Q", 7, 0, 0), ("P", 20, 0, 9)],
+        "plate string, ts_ms bigint, x bigint, y bigint",
+    ).repartition(3)
+    got = sorted(tuple(r) for r in V.journey_points(trace).collect())
+    assert got == [("P", 1, 10, 5, 5), ("P", 2, 20, 0, 9), ("P", 3, 30, 1, 1), ("Q", 1, 7, 0, 0)]

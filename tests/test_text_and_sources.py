@@ -119,3 +119,9 @@ def test_tree_aggregation_per_folder(spark, tmp_path):
     (tmp_path / "b" / "g.txt").write_text("x\n")
     got = {(r.dir, r.item): r.value for r in aggregate_text_files(spark, str(tmp_path)).collect()}
     assert got == {("a", "x"): 2, ("a", "y"): 1, ("b", "x"): 1}
+
+
+def test_flat_word_documents(spark):
+    docs = spark.createDataFrame([(1, " a a b\t"), (2, "b"), (3, None)], "doc_id bigint, text string")
+    got = sorted(tuple(r) for r in X.word_documents(docs).select("word", "doc_id").collect())
+    assert got == [("a", 1), ("b", 1), ("b", 2)]
