@@ -18,11 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quarry.functions.ranking import best_per_group
+from quarry.functions.ranking import best_per_group, with_position
 from quarry.operators import keyed as K
 from quarry.operators import listening as L
 from quarry.operators import search as S
@@ -90,24 +92,78 @@ def stream_load_counters(lines: DataFrame, base: str, trigger: Trigger | None =
     return keyed_totals(distinct, ["user", "track"], aggs, base, "counters", trigger)
 
 
+PAIR_STATE = "local long, radio long, skip long"
+TRACK_DELTAS = "track string, d_listeners long, d_score long"
+
+
 def stream_hit_parade(lines: DataFrame, base: str, trigger: Trigger | None = None) -> DataFrame:
     """Keep the listening chart current while log lines stream in.
 
-    Merged counters per (user, track) live in Spark state; after each batch
-    the full chart is recomputed from them and published to ``chart/``
-    (replaced each batch). Returns the chart as last published.
+    Work per batch follows the batch, not the log: exact repeated lines are
+    dropped in state; each (user, track) pair touched by the batch folds its
+    new lines into its merged counters (kept in state) and emits how it
+    changes its track: +1 or -1 listener when its plays cross 0, and the
+    change of its plays minus skips. The per-track totals are kept as one
+    version per batch, ``tracks/batch=<id>``, built from the previous version
+    and the batch's changes (a replayed batch rebuilds its own version from
+    the intact previous one). The chart with positions is republished to
+    ``chart/`` after each batch. Returns the chart as last published.
     """
-    distinct = lines.dropDuplicates()
-    merged = distinct.groupBy("user", "track").agg(
-        *[F.sum(F.coalesce(F.col(c), F.lit(0).cast("bigint"))).alias(c) for c in L.COUNTERS]
+    def pair_deltas(key, batches, state):
+        # Defined here so that it is shipped to the workers with the job
+        # itself, whether or not the package is installed there.
+        old = state.get if state.exists else (0, 0, 0)
+        local, radio, skip = old
+        for pdf in batches:
+            local += int(pdf["local"].fillna(0).sum())
+            radio += int(pdf["radio"].fillna(0).sum())
+            skip += int(pdf["skip"].fillna(0).sum())
+        state.update((local, radio, skip))
+        was, now = old[0] + old[1] > 0, local + radio > 0
+        yield pd.DataFrame({
+            "track": [key[1]],
+            "d_listeners": [int(now) - int(was)],
+            "d_score": [(local + radio - skip) - (old[0] + old[1] - old[2])],
+        })
+
+    spark = lines.sparkSession
+    changes = (
+        lines.dropDuplicates()
+        .select("user", "track", "local", "radio", "skip")
+        .groupBy("user", "track")
+        .applyInPandasWithState(pair_deltas, TRACK_DELTAS, PAIR_STATE, "update", GroupStateTimeout.NoTimeout)
     )
     chart_path = f"{base}/chart"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        L.hit_parade(batch).sortWithinPartitions("position").write.mode("overwrite").parquet(chart_path)
+        deltas = batch.groupBy("track").agg(
+            F.sum("d_listeners").alias("d_listeners"), F.sum("d_score").alias("d_score")
+        )
+        if batch_id > 0:
+            previous = spark.read.schema("track string, listeners long, score long").parquet(
+                f"{base}/tracks/batch={batch_id - 1}"
+            )
+        else:
+            previous = spark.createDataFrame([], "track string, listeners long, score long")
+        zero = F.lit(0).cast("bigint")
+        current = previous.join(deltas, "track", "full_outer").select(
+            "track",
+            (F.coalesce("listeners", zero) + F.coalesce("d_listeners", zero)).alias("listeners"),
+            (F.coalesce("score", zero) + F.coalesce("d_score", zero)).alias("score"),
+        )
+        stored = write_version(current, f"{base}/tracks/batch={batch_id}")
+        order = [F.col("listeners").desc(), F.col("score").desc(), F.col("track").asc()]
+        chart = with_position(stored, order).select("track", "listeners", "score", "position")
+        chart.sortWithinPartitions("position").write.mode("overwrite").parquet(chart_path)
+
+    _run(changes.writeStream.outputMode("update").foreachBatch(publish), base, "hit_parade", trigger)
+    return spark.read.parquet(chart_path)
+
 
-    _run(merged.writeStream.outputMode("complete").foreachBatch(publish), base, "hit_parade", trigger)
-    return lines.sparkSession.read.parquet(chart_path)
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write one version of a table and return it read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stream_listening_time(plays: DataFrame, base: str, trigger: Trigger | None = None) -> DataFrame:
