@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import fleet as V
-from quarry.operators import graph as G
 from quarry.plans.outputs import output_path
 from quarry.session import unique_name
 from quarry.sources import sinks
@@ -89,12 +88,6 @@ SELECT ow[i] AS src, ow[i + 1] AS dst FROM o, range(1, len(ow)) AS t(i)
 """
 
 
-def ownership_reach(spark: SparkSession, data_dir: str, max_iterations: int = 100) -> DataFrame:
-    """For every owner in a resale chain, how many later owners it reaches."""
-    counts = G.reach_counts(resale_graph(spark, data_dir), max_iterations)
-    return counts.withColumnRenamed("vertex", "owner")
-
-
 def copy_table(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Copy the vehicle registry into a new catalog table; return the copy read back.
 
@@ -118,15 +111,3 @@ def copy_table(spark: SparkSession, data_dir: str, namespace: str | None = None)
 
 COPY_TABLE_SQL = "SELECT * FROM registrations"
 
-
-TRANSITIVE_CLOSURE_SQL = f"""
-WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({RESALE_EDGES_SQL})),
-c(src, dst) AS (SELECT src, dst FROM e UNION SELECT c.src, e.dst FROM c JOIN e ON c.dst = e.src)
-SELECT src, dst FROM c
-"""
-
-OWNERSHIP_REACH_SQL = f"""
-WITH v AS (SELECT src AS owner FROM ({RESALE_EDGES_SQL}) UNION SELECT dst FROM ({RESALE_EDGES_SQL})),
-r AS (SELECT src AS owner, COUNT(*) AS reachable FROM ({TRANSITIVE_CLOSURE_SQL}) GROUP BY src)
-SELECT v.owner, COALESCE(r.reachable, 0) AS reachable FROM v LEFT JOIN r USING (owner)
-"""
