@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -24,15 +24,14 @@ def with_position(
     """Add ``name``: 1-based consecutive positions following ``order``.
 
     ``order`` must be a total order (end it with a key) for positions to be
-    reproducible. The sorted rows are checkpointed once so that partition
-    numbers, and therefore positions, cannot change between the two passes.
-    The offsets table holds one row per partition, so broadcasting it is safe.
+    reproducible. The sorted rows, tagged with an id that encodes their
+    partition and their place in it, are written once below the checkpoint
+    folder and read back, so the two passes (counting and numbering) see the
+    same ids and the sort is computed once. The offsets table holds one row
+    per partition, so broadcasting it is safe.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = (
-        df.orderBy(*order)
-        .withColumn("_pos_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    ordered = materialize(
+        df.orderBy(*order).withColumn("_pos_id", F.monotonically_increasing_id()), "positions"
     )
     part = F.shiftright(F.col("_pos_id"), _ROW_BITS)
     counts = ordered.groupBy(part.alias("_pos_part")).agg(F.count(F.lit(1)).alias("_pos_n"))

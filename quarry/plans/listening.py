@@ -47,7 +47,7 @@ FROM (SELECT DISTINCT * FROM listens) GROUP BY "user", track
 def hit_parade(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The listening chart, written in position order and returned as stored."""
     chart = L.hit_parade(L.merge_listens(listen_lines(spark, data_dir)))
-    return write_parquet(chart.sortWithinPartitions("position"), output_path(spark, "hit_parade", out))
+    return write_parquet(chart.orderBy("position"), output_path(spark, "hit_parade", out))
 
 
 HIT_PARADE_SQL = f"""
