@@ -45,12 +45,18 @@ def apply_changes(
     return last.where(F.col(op_col) == upsert).drop(op_col)
 
 
-def upsert_rows(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_rows(
+    current: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None
+) -> DataFrame:
     """Insert or replace by key: changed keys take the change's row, others stay.
 
-    ``changes`` must hold one row per key.
+    ``changes`` must hold one row per key, unless ``order`` names columns of
+    ``changes`` that rank repeated keys: then the greatest wins. Ranking
+    columns that are not in ``current`` are dropped from the result.
     """
     keys = list(keys)
+    if order:
+        changes = latest_per_key(changes, keys, order)
     kept = current.join(changes.select(*keys), keys, "left_anti")
     return kept.unionByName(changes.select(*current.columns))
 
@@ -60,12 +66,18 @@ def delete_by_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return table.join(keys.select(key), key, "left_anti")
 
 
-def update_column(table: DataFrame, changes: DataFrame, key: str, column: str) -> DataFrame:
+def update_column(
+    table: DataFrame, changes: DataFrame, key: str, column: str, order: Sequence[str] | None = None
+) -> DataFrame:
     """Set ``column`` by key from ``changes`` (key, column); unknown keys are inserted.
 
     Matched rows keep every other column; inserted rows have only the key and
-    the new value. ``changes`` must hold one row per key.
+    the new value. ``changes`` must hold one row per key, unless ``order``
+    names columns of ``changes`` that rank repeated keys: then the greatest
+    wins.
     """
+    if order:
+        changes = latest_per_key(changes.select(key, column, *order), [key], order)
     new = changes.select(F.col(key), F.col(column).alias("_new"), F.lit(True).alias("_changed"))
     joined = table.join(new, key, "full_outer")
     out = []

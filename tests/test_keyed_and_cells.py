@@ -164,3 +164,12 @@ def test_unknown_mutation_fails(spark):
     mdf = spark.createDataFrame([(1, "check_and_put", "r", "f", "q", "1")], "seq int, op string, " + schema)
     with pytest.raises(Exception, match="unsupported mutation"):
         C.apply_cell_changes(cdf, mdf).collect()
+
+
+def test_repeated_change_keys_resolved_by_order(spark):
+    table = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    changes = spark.createDataFrame([("b", 20, 1), ("b", 21, 2), ("c", 30, 1)], "k string, v int, seq int")
+    got = sorted(tuple(r) for r in K.upsert_rows(table, changes, ["k"], order=["seq"]).collect())
+    assert got == [("a", 1), ("b", 21), ("c", 30)]
+    upd = sorted(tuple(r) for r in K.update_column(table, changes, "k", "v", order=["seq"]).collect())
+    assert upd == [("a", 1), ("b", 21), ("c", 30)]
