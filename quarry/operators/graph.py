@@ -91,29 +91,42 @@ def reach_counts(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex, component): each vertex labelled with the smallest vertex of its component.
 
-    Edges count in both directions. Each round every vertex takes the
-    smallest label among itself and its neighbours; rounds stop when no
-    label changes, after about as many rounds as the widest component's
-    diameter. Labels are written below the checkpoint folder every round.
-    Raises ``IterationLimitReached`` rather than return partial components.
+    Edges count in both directions. Labels are vertices themselves, so they
+    form trees. In each round an edge offers the label at one end both to the
+    vertex at the other end and to that vertex's own label, which joins whole
+    trees at once; then every vertex takes its label's label. The number of
+    rounds grows with the logarithm of the longest path, not with its length.
+    Labels are written below the checkpoint folder every round.
     """
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = materialize(links.where(F.col("src") != F.col("dst")).distinct(), "components-links")
     labels = materialize(vertices.select(F.col("vertex"), F.col("vertex").alias("component")).distinct(), "components")
-    for _ in range(max_iterations):
-        offered = links.join(labels.withColumnRenamed("vertex", "dst"), "dst").groupBy(
-            F.col("src").alias("vertex")
-        ).agg(F.min("component").alias("offer"))
-        nxt = labels.join(offered, "vertex", "left").select(
-            "vertex",
-            F.when(F.col("offer") < F.col("component"), F.col("offer")).otherwise(F.col("component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_moved"),
+    while True:
+        far = labels.select(F.col("vertex").alias("dst"), F.col("component").alias("offer"))
+        near = labels.select(F.col("vertex").alias("src"), F.col("component").alias("own"))
+        offers = (
+            links.join(far, "dst")
+            .join(near, "src")
+            .where(F.col("offer") < F.col("own"))
+            .select(F.explode(F.array("src", "own")).alias("vertex"), "offer")
+            .groupBy("vertex")
+            .agg(F.min("offer").alias("offer"))
+        )
+        lowered = materialize(
+            labels.join(offers, "vertex", "left").select(
+                "vertex", F.least("component", "offer").alias("component"), F.col("offer").isNotNull().alias("_moved")
+            ),
+            "components",
+        )
+        if lowered.where("_moved").isEmpty():
+            return lowered.drop("_moved")
+        above = lowered.select(F.col("vertex").alias("component"), F.col("component").alias("_root"))
+        labels = materialize(
+            lowered.join(above, "component", "left").select(
+                "vertex", F.coalesce("_root", "component").alias("component")
+            ),
+            "components",
         )
-        nxt = materialize(nxt, "components")
-        if nxt.where(F.col("_moved")).isEmpty():
-            return nxt.drop("_moved")
-        labels = nxt.drop("_moved")
-    raise IterationLimitReached(f"connected components did not converge in {max_iterations} rounds")
