@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import credentials, languages, licenses, mixing, nearest, tokens, toxicity
+from quarry.llm import credentials, decontamination, languages, licenses, mixing, nearest, similarity, tokens, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +50,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold an item of the benchmark, one row for each item they hold."""
+    items = decontamination.split_items(_table(spark, data_dir, "benchmark"))
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), items)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of three quarters of them."""
     docs = _table(spark, data_dir, "documents")
@@ -57,6 +63,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document and how many other texts it resembles."""
+    return similarity.similar_documents(_table(spark, data_dir, "documents"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts and a digest of the base rules' spans, and all spans."""
     found = credentials.find_secrets(_table(spark, data_dir, "documents"))

@@ -19,35 +19,36 @@ from pyspark.sql import functions as F
 from quarry.llm.words import text_slices
 
 _MARK = "▁"  # stands for a space inside the vocabulary
-_PRE_TOKEN = re.compile(r" +[^ ]*")
+_PRE_TOKEN = re.compile(r"(?: +|\n)[^ \n]*")
 
 
 def whole_tokens(model: bytes) -> frozenset[str]:
     """Pre-tokens (leading spaces and what follows) that the model encodes as exactly one token.
 
     Raises ``ValueError`` for a model whose merges may cross from a word into
-    the spaces after it, as its words could not be counted one by one.
+    the spaces or line breaks after it, as its words could not be counted one by one.
     """
     encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = [encoder.id_to_piece(i).replace(_MARK, " ") for i in range(encoder.get_piece_size())]
-    if any(" " in piece.lstrip(" ") for piece in pieces) or encoder.encode(" ", out_type=str) != [_MARK * 2]:
+    inside = [piece.lstrip(" ") for piece in pieces]
+    if any(" " in piece or "\n" in piece for piece in inside) or encoder.encode(" ", out_type=str) != [_MARK * 2]:
         raise ValueError("the model's tokens may span words; count its texts as a whole")
     starting = [piece for piece in pieces if piece.startswith(" ") and piece != " "]
     encoded = encoder.encode([piece[1:] for piece in starting], num_threads=1)
     return frozenset(piece for piece, ids in zip(starting, encoded, strict=True) if len(ids) == 1)
 
 
-class _Counts(dict):
-    """Tokens of each pre-token met so far; unknown ones are merged on first use."""
+def _count_new(pre_tokens: set[str], encode: Callable[..., list[list[int]]]) -> dict[str, int]:
+    """Merge pre-tokens and count their tokens.
 
-    def __init__(self, whole: frozenset[str], encode: Callable[[str], list[int]]):
-        super().__init__(dict.fromkeys(whole, 1))
-        self.encode = encode
-
-    def __missing__(self, pre_token: str) -> int:
-        # The encoder puts one space before every text itself.
-        self[pre_token] = n = len(self.encode(pre_token[1:])) if pre_token != " " else 1
-        return n
+    The encoder puts one space before every text itself. Before a line break
+    that space stays a token of its own, which isn't part of the pre-token.
+    """
+    order = list(pre_tokens)
+    encoded = encode([text[1:] if text[0] == " " else text for text in order], num_threads=1)
+    return {
+        text: len(ids) - (text[0] == "\n") if text != " " else 1 for text, ids in zip(order, encoded, strict=True)
+    }
 
 
 def count_tokens(
@@ -69,15 +70,17 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
-        known = _Counts(whole, encode)
+        known = dict.fromkeys(whole, 1)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                totals = []
-                for text in part["text"].to_pylist():
-                    spaced = " " + text.replace(_MARK, " ") if text else ""
-                    totals.append(sum(map(known.__getitem__, _PRE_TOKEN.findall(spaced))))
-                    if len(known) > cache_size:
-                        known = _Counts(whole, encode)
+                split = [
+                    _PRE_TOKEN.findall(" " + text.replace(_MARK, " ")) if text else []
+                    for text in part["text"].to_pylist()
+                ]
+                if len(known) > cache_size:
+                    known = dict.fromkeys(whole, 1)
+                known |= _count_new(set().union(*split) - known.keys(), encode)
+                totals = [sum(map(known.__getitem__, pre_tokens)) for pre_tokens in split]
                 n_bytes = pc.fill_null(pc.binary_length(part["text"]), 0).cast(pa.int64())
                 yield pa.record_batch(
                     [part["doc_id"], n_bytes, pa.array(totals, pa.int64())],

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.llm.words import Words, split_words, text_slices
 
 WINDOW = 48
-STEP = 32
+STEP = 40
 _HIDDEN = 8
 _WORD = 12
 _TRIGRAM = 8
@@ -32,7 +32,7 @@ Params = dict[str, np.ndarray]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 def windows_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
