@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import credentials, decontamination, languages, licenses, mixing, nearest, similarity, tokens, toxicity
+from quarry.llm import credentials, decontamination, languages, licenses, mixing, nearest, repeats, similarity, tokens, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +30,12 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
         return tokens.count_tokens(_table(spark, data_dir, "documents"), file.read())
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words that occur more than once."""
+    cleaned = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
     return licenses.scan_licences(_table(spark, data_dir, "documents"))
