@@ -182,15 +182,21 @@ def find_secrets(
     rules: tuple[SecretRule, ...] = BASE_RULES + MORE_RULES,
     id_col: str = "doc_id",
     text_col: str = "text",
-    keep_text: bool = False,
+    keep_row: bool = False,
 ) -> DataFrame:
     """``doc_id, spans`` for every row of ``docs``: its secrets by start, then in the rules' order.
 
     Each span holds ``start, rank, end, kind`` with code point positions, the end
     exclusive. Matches of one rule don't overlap; those of different rules may.
-    A null or empty text has none. ``keep_text`` adds ``text``.
+    A null or empty text has none. ``keep_row`` adds ``text`` and the other
+    columns of ``docs`` as the struct ``row``.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    others = [F.col(c) for c in docs.columns if c != text_col]
+    rows = docs.select(
+        F.col(id_col).alias("doc_id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        *[F.struct(*others).alias("row")] * keep_row,
+    )
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     candidates = rule_candidates(rows, queries).withColumnRenamed("doc_id", "_doc_id")
     checked = rows.join(candidates, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
@@ -203,7 +209,7 @@ def find_secrets(
             else found
         )
     out = checked.withColumn("spans", F.array_sort(F.concat(*spans)))
-    return out.select("doc_id", "spans", *["text"] * keep_text)
+    return out.select("doc_id", "spans", *["text", "row"] * keep_row)
 
 
 def span_list(spans: Column) -> Column:
