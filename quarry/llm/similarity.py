@@ -53,7 +53,8 @@ def _paths(tokens: np.ndarray, starts: np.ndarray, run: int) -> np.ndarray:
     keys = np.empty((len(starts), _DEPTH), dtype=np.uint64)
     key = np.full(len(starts), run + 1, dtype=np.uint64)
     for depth in range(_DEPTH):
-        order = mix(tokens + np.uint64(run * _DEPTH + depth + 1) * _GOLD)
+        seed = (run * _DEPTH + depth + 1) * int(_GOLD) % 2**64
+        order = mix(tokens + np.uint64(seed))
         key = mix(key * _GOLD + np.minimum.reduceat(order, starts))
         keys[:, depth] = key
     return keys
