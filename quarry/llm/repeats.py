@@ -5,10 +5,10 @@ words where their suffixes share a path of that depth in the corpus's suffix
 tree, so the tree's nodes at that depth with two or more suffixes below them give
 all repeats. The tree is never built whole:
 
-* Each suffix has a prefix that ends with a landmark, the eight words of smallest
-  hash within its first 35. Prefixes vary in length from 8 to 35 words, equal
-  passages have equal ones, and neighbouring suffixes mostly end at the same
-  landmark, so they travel together.
+* Each suffix has a prefix that ends with a landmark, the four words of smallest
+  hash within its first 35. Prefixes vary in length from 4 to 35 words, equal
+  passages have equal ones, and those of neighbouring suffixes mostly end at the
+  same landmark, so these suffixes travel together.
 * Suffixes whose landmark occurs once in the corpus can't repeat and stay out.
 * The others are dealt by landmark into groups that fit in memory, and each group
   builds its own tree, level by level.
@@ -29,51 +29,64 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sieve import sift
 from quarry.llm.words import Words, mix, run_hashes, split_words, text_slices
 from quarry.session import materialize
 
-_LANDMARK = 8
 
 
-def landmarks(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The landmark hash of every window of ``length`` words, and the number of its first word."""
-    hashes = run_hashes(words.hashes(), min(_LANDMARK, length))
-    reach = length - min(_LANDMARK, length) + 1
+def landmarks(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of ``length`` words: its landmark's hash, whether that stands in it more than
+    once, and the number of its first word.
+
+    The landmark is as long as it takes for a window to hold a power of two of candidates.
+    """
+    reach = 1 << ((length - 1).bit_length() - 1)
+    hashes = run_hashes(words.hashes(), length - reach + 1)
     starts = np.arange(max(0, len(words.start) - length + 1))
     if not len(starts):
-        return np.empty(0, np.uint64), starts
+        return np.empty(0, np.uint64), np.empty(0, bool), starts
+    again = np.zeros(len(hashes), dtype=bool)
     size = 1
-    while size * 2 <= reach:
-        hashes = np.minimum(hashes[:-size], hashes[size:])
+    while size < reach:
+        left, right = hashes[:-size], hashes[size:]
+        again = np.where(left < right, again[:-size], again[size:] | (left == right))
+        hashes = np.minimum(left, right)
         size *= 2
-    hashes = np.minimum(hashes[: len(starts)], hashes[reach - size : reach - size + len(starts)])
     inside = words.doc[starts] == words.doc[starts + length - 1]
-    return hashes[inside], starts[inside]
+    return hashes[inside], again[inside], starts[inside]
 
 
 def _runs_of_windows(rows: DataFrame, length: int, id_type: str) -> DataFrame:
-    """``landmark, doc_id, first, n``: runs of ``n`` windows with one landmark, from word ``first`` on."""
+    """``landmark, again, doc_id, first, n``: runs of ``n`` windows with one landmark, from word ``first`` on.
+
+    ``again`` tells that the landmark stands in the run more than once, without
+    which no two of its windows are equal.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = split_words(part["text"])
-                marks, starts = landmarks(words, length)
+                marks, again, starts = landmarks(words, length)
                 doc = words.doc[starts]
                 new = np.ones(len(marks), dtype=bool)
                 new[1:] = (marks[1:] != marks[:-1]) | (doc[1:] != doc[:-1])
                 at = np.flatnonzero(new)
+                n = np.diff(np.append(at, len(marks)))
+                more = np.logical_or.reduceat(again, at) if len(at) else again
                 yield pa.record_batch(
                     [
                         pa.array(marks[at].view(np.int64)),
+                        pa.array(more | (n > length // 2)),
                         part["doc_id"].take(pa.array(doc[at])),
                         pa.array((starts[at] - words.first[doc[at]]).astype(np.int32)),
-                        pa.array(np.diff(np.append(at, len(marks))).astype(np.int32)),
+                        pa.array(n.astype(np.int32)),
                     ],
-                    names=["landmark", "doc_id", "first", "n"],
+                    names=["landmark", "again", "doc_id", "first", "n"],
                 )
 
-    return rows.mapInArrow(find, f"landmark long, doc_id {id_type}, first int, n int")
+    return rows.mapInArrow(find, f"landmark long, again boolean, doc_id {id_type}, first int, n int")
 
 
 def _suffixes(texts: DataFrame, length: int, id_type: str) -> DataFrame:
@@ -196,16 +209,20 @@ def repeated_windows(rows: DataFrame, length: int, group_size: int = 16_000) ->
     """
     id_type = rows.schema["doc_id"].dataType.simpleString()
     runs = materialize(_runs_of_windows(rows, length, id_type), "window-runs")
-    # A landmark of one run is still shared if that run holds several windows.
-    shared = runs.groupBy("landmark").agg(F.count("*").alias("runs"), F.sum("n").alias("windows")).where("windows > 1")
+    shared = runs.groupBy("landmark").agg(F.count("*").alias("runs"), F.max("again").alias("again"))
+    shared = shared.where("runs > 1 or again").drop("again")
     found = runs.join(shared, "landmark")
     n_groups = max(1, -(-runs.count() // (2 * group_size)))
     pieces = F.ceil(F.col("runs") / group_size)
     group = F.pmod(F.xxhash64("landmark", F.pmod(F.xxhash64("doc_id", "first"), pieces)), F.lit(n_groups))
-    by_text = found.groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "n", group.alias("part"), (pieces > 1).alias("split"))).alias("runs")
-    ).withColumnRenamed("doc_id", "_doc_id")
-    texts = rows.join(by_text, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
+    by_text = materialize(
+        found.groupBy("doc_id").agg(
+            F.collect_list(F.struct("first", "n", group.alias("part"), (pieces > 1).alias("split"))).alias("runs")
+        ),
+        "runs-by-text",
+    )
+    by_text_renamed = by_text.withColumnRenamed("doc_id", "_doc_id")
+    texts = sift(rows, by_text)[0].join(by_text_renamed, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
     grown = materialize(
         _suffixes(texts, length, id_type)
         .groupBy("part")
@@ -231,10 +248,13 @@ def remove_repeats(
     words. Rows that share an id must be equal.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    repeats = (
-        repeated_windows(rows, length)
-        .groupBy(F.col("doc_id").alias("_doc_id"))
-        .agg(F.collect_list(F.struct("first", "n")).alias("repeats"))
+    repeats = materialize(
+        repeated_windows(rows, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("repeats")),
+        "repeats-by-text",
     )
-    texts = rows.join(repeats, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
-    return _remove(texts, length, rows.schema["doc_id"].dataType.simpleString())
+    touched, whole = sift(rows, repeats)
+    repeats = repeats.withColumnRenamed("doc_id", "_doc_id")
+    touched = touched.join(repeats, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
+    nothing = F.array().cast(repeats.schema["repeats"].dataType)
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return _remove(touched, length, id_type).unionByName(_remove(whole.withColumn("repeats", nothing), length, id_type))
