@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sieve import sift
 from quarry.llm.words import Words, mix, run_hashes, split_words, text_slices
 from quarry.operators.graph import connected_components
 from quarry.session import materialize
@@ -105,12 +106,14 @@ def _buckets(sets: DataFrame, runs: int, small: int) -> DataFrame:
 
 
 def _shingle_sets(rows: DataFrame, length: int, id_type: str) -> DataFrame:
-    """``set_id, shingles`` with the sorted distinct shingles as 64-bit numbers in a row."""
+    """``set_id, shingles`` with the distinct shingles as 32-bit numbers in a row, which is enough
+    to tell the shingles of two texts apart."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 tokens, first = shingles(split_words(part["text"]), length)
+                tokens = (tokens >> np.uint64(32)).astype(np.uint32)
                 sets = [np.unique(tokens[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.record_batch([part["doc_id"], pa.array(sets, pa.binary())], names=["set_id", "shingles"])
 
@@ -144,7 +147,7 @@ def _compare(threshold: float):
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("set_id", kind="stable")
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
+        sets = [np.frombuffer(s, dtype=np.uint32) for s in group["shingles"]]
         alike = similar_pairs(sets, threshold)
         part = group["part"].to_numpy()
         if group["left"].iloc[0] != group["right"].iloc[0]:
@@ -173,7 +176,7 @@ def similar_documents(
     shingle_words: int = 5,
     recall: float = 0.999,
     small: int = 100,
-    cell: int = 256,
+    cell: int = 512,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -210,8 +213,9 @@ def similar_documents(
         "set_id",
         F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.col("at")[r], F.lit(0))).alias("buckets"),
     )
-    wanted = known.select(F.col("set_id").alias("doc_id"))
-    contents = _shingle_sets(rows.join(wanted, "doc_id", "left_semi"), shingle_words, id_type).dropDuplicates(["set_id"])
+    wanted = buckets.select(F.col("set_id").alias("doc_id")).distinct()
+    partnered = sift(rows, wanted)[0].join(wanted, "doc_id", "left_semi")
+    contents = _shingle_sets(partnered, shingle_words, id_type).dropDuplicates(["set_id"])
     members = materialize(contents.join(known, "set_id"), "members")
 
     parts = F.ceil(F.col("n") / cell).cast("int")
