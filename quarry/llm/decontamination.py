@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.llm.words import Words, run_hashes, split_words, text_slices
 
@@ -231,7 +232,7 @@ def _search_pass(rows: DataFrame, items: DataFrame, schema: str, threshold: floa
     if not held:
         return rows.sparkSession.createDataFrame([], schema)
     index = build_index([row["question"] for row in held], [row["answer"] for row in held])
-    ids = pa.array([row["item_id"] for row in held])
+    ids = pa.array([row["item_id"] for row in held], to_arrow_type(items.schema["item_id"].dataType))
     if not len(index.terms):
         return rows.sparkSession.createDataFrame([], schema)
 
