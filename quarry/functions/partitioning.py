@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy per-row work.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal rows round-robin over ``partitions`` tasks; without a number, leave them as they are.
 
-    A file whose data sits in one Parquet row group is read by one task
-    however many cores there are; tokenising long texts in that one task
-    leaves the rest idle. When the scan yields fewer partitions than the
-    default parallelism, rows are redistributed round-robin. Large inputs
-    already yield far more partitions than cores and are left untouched, so
-    no extra shuffle is added where it would cost the most.
+    A file that holds all its rows in one Parquet row group is read by one task,
+    which then does all work up to the next shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(partitions) if partitions else df

@@ -19,9 +19,11 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33
 
 
 def with_position(
-    df: DataFrame, order: Sequence[Column | str], name: str = "position"
+    df: DataFrame, order: Sequence[Column | str], name: str = "position", kind: str = "int"
 ) -> DataFrame:
-    """Add ``name``: 1-based consecutive positions following ``order``.
+    """Add ``name``: 1-based consecutive positions following ``order``, of type ``kind``.
+
+    Positions are computed as bigint; more than 2^31 - 1 rows need that type.
 
     ``order`` must be a total order (end it with a key) for positions to be
     reproducible. The sorted rows, tagged with an id that encodes their
@@ -41,15 +43,15 @@ def with_position(
     )
     row_in_part = F.col("_pos_id") - F.shiftleft(F.col("_pos_part"), _ROW_BITS)
     out = ordered.join(F.broadcast(offsets), part == F.col("_pos_part")).withColumn(
-        name, (F.col("_pos_off") + row_in_part + 1).cast("int")
+        name, (F.col("_pos_off") + row_in_part + 1).cast(kind)
     )
     return out.drop("_pos_id", "_pos_part", "_pos_off")
 
 
 def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_index") -> DataFrame:
     """Add ``name``: 0-based consecutive bigint index following ``order``."""
-    positioned = with_position(df, order, "_row_pos")
-    return positioned.withColumn(name, F.col("_row_pos").cast("bigint") - 1).drop("_row_pos")
+    positioned = with_position(df, order, "_row_pos", "bigint")
+    return positioned.withColumn(name, F.col("_row_pos") - 1).drop("_row_pos")
 
 
 def top_k_per_group(

@@ -90,8 +90,13 @@ def scan_cells(cells: DataFrame, family: str, start: str, stop: str) -> DataFram
     )
 
 
-def copy_cells(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Target after copying every source cell: source values win on shared keys."""
+def copy_cells(source: DataFrame, target: DataFrame | None) -> DataFrame:
+    """Target after copying every source cell: source values win on shared keys.
+
+    Without a target the copy starts one, with the source's families.
+    """
+    if target is None:
+        return source.select(*CELL_COLUMNS)
     keep = target.join(source.select(*CELL_KEY), list(CELL_KEY), "left_anti")
     return keep.select(*CELL_COLUMNS).unionByName(source.select(*CELL_COLUMNS))
 

@@ -97,7 +97,7 @@ def generate_star_schema(
     minutes = max(1, int((end - start).total_seconds() // 60))
     sales = spark.range(1, n_sales + 1).select(
         sid.alias("sale_id"),
-        F.timestamp_add("MINUTE", uniform_int(seed, "minute", 0, minutes, sid), F.lit(dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz")).alias("sold_at"),
+        F.timestamp_add("MINUTE", uniform_int(seed, "minute", 0, minutes, sid), F.lit(f"{start:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")).alias("sold_at"),
         label("store", n_stores, seed, "store", sid).alias("store_id"),
         label("client", n_clients, seed, "client", sid).alias("client_id"),
         uniform_int(seed, "product", 1, n_products + 1, sid).alias("product_id"),

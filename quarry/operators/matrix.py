@@ -211,8 +211,18 @@ def load_text(spark, path: str, sep: str = " ") -> Matrix:
 
 
 def save_text(m: Matrix, path: str, sep: str = " ") -> None:
-    """Write a matrix as text, one line of values per row in row order (zeros filled in)."""
-    rows = dense_rows(m).orderBy("i")
+    """Write a matrix as text, one line of values per row in row order.
+
+    A line ends with the row's last stored value; zeros fill gaps before it.
+    """
+    stored = m.entries.groupBy("i").agg(
+        F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("at"), F.max("j").alias("last")
+    )
+    zero = F.lit(0).cast("bigint")
+    values = F.transform(F.sequence(zero, F.col("last")), lambda j: F.coalesce(F.col("at")[j], zero))
+    every_row = m.spark.range(m.n_rows).withColumnRenamed("id", "i")
+    rows = every_row.join(stored, "i", "left").select("i", F.coalesce(values, F.array().cast("array<bigint>")).alias("values"))
+    rows = rows.orderBy("i")
     rows.select(F.array_join(F.transform("values", lambda v: v.cast("string")), sep).alias("value")).write.option(
         "lineSep", "\n"
     ).text(path)

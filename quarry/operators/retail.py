@@ -9,8 +9,6 @@ per sale, and a best-selling product never skews a join.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +67,8 @@ def revenue_for_year(sales: DataFrame, year: int) -> DataFrame:
     The filter is a timestamp range, which reaches the Parquet scan as a
     pushed predicate, unlike ``year(sold_at) = year``.
     """
-    start = dt.datetime(year, 1, 1)
-    end = dt.datetime(year + 1, 1, 1)
+    # From text, since a Python datetime would pass through the session's time zone.
+    start, end = f"{year:04}-01-01 00:00:00", f"{year + 1:04}-01-01 00:00:00"
     in_year = sales.where(
         (F.col("sold_at") >= F.lit(start).cast("timestamp_ntz"))
         & (F.col("sold_at") < F.lit(end).cast("timestamp_ntz"))

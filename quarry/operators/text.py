@@ -7,18 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.partitioning import spread_for_cpu
+from quarry.functions.partitioning import spread
 from quarry.functions.text import letters, split_words
 
 
-def word_count(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Occurrences of every whitespace-separated token; null texts are skipped."""
-    return keyed_word_count(texts, [], text_col)
+def word_count(texts: DataFrame, text_col: str = "text", partitions: int | None = None) -> DataFrame:
+    """Occurrences of every whitespace-separated token; null texts are skipped.
+
+    ``partitions`` spreads the texts over so many tasks first, for inputs whose
+    files give too few.
+    """
+    return keyed_word_count(texts, [], text_col, partitions)
 
 
-def keyed_word_count(texts: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
+def keyed_word_count(
+    texts: DataFrame, keys: Sequence[str], text_col: str = "text", partitions: int | None = None
+) -> DataFrame:
     """Token counts kept apart per ``keys`` (for example a folder of a text tree)."""
-    words = spread_for_cpu(texts.select(*keys, text_col)).select(
+    words = spread(texts.select(*keys, text_col), partitions).select(
         *keys, F.explode(split_words(F.col(text_col))).alias("word")
     ).where(F.col("word") != "")
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
@@ -45,13 +51,15 @@ def letter_count(texts: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def word_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def word_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None
+) -> DataFrame:
     """Flat (word, id) rows: each document once per distinct word it contains.
 
     The flat form of the inverted index, for consumers that should not build
     one array per word (a word found in most documents makes one huge row).
     """
-    return spread_for_cpu(docs.select(id_col, text_col)).select(
+    return spread(docs.select(id_col, text_col), partitions).select(
         id_col, F.explode(F.array_distinct(split_words(F.col(text_col)))).alias("word")
     ).where(F.col("word") != "")
 

@@ -188,11 +188,7 @@ FROM (SELECT DISTINCT product_id FROM receipts) r LEFT JOIN products p USING (pr
 def replace_table(
     spark: SparkSession, data_dir: str, table: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Drop and rebuild a stored revenue-by-category table; return it read back.
-
-    The new version is computed from the raw inputs, never from the table
-    being replaced, so dropping first cannot lose the input.
-    """
+    """Rebuild a stored revenue-by-category table; return it read back."""
     ns = namespace or unique_name("retail")
     name = f"`{ns}`.`{table or 'revenue_by_category'}`"
     base = output_path(spark, "replace_table", None)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import scratch_path
 
 def write_delimited_text(
     df: DataFrame, path: str, key: str | Column, value: str | Column, sep: str, mode: str = "overwrite"
@@ -38,10 +39,10 @@ def write_partitioned(
 ) -> None:
     """Write Parquet with one folder per value of ``partition_col``.
 
-    Rows are first clustered by that column so each task writes into few
-    folders and each folder gets few files.
+    Rows are first rebalanced by that column, so each folder gets few files and
+    adaptive execution splits a large value over several tasks.
     """
-    df.repartition(partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", F.col(partition_col)).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -53,23 +54,17 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
-
-
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write (key, value) pairs as an uncompressed Hadoop sequence file.
 
     Sequence files are only reachable through the RDD API, so this is the
-    one writer that converts rows to Python pairs. The writable class of the
-    key follows the first record, so integer keys are written as
-    ``IntWritable`` when every key fits in 32 bits and as ``Text`` (decimal
-    digits) otherwise, never a mix; ``read_sequence_file`` restores them.
+    one writer that converts rows to Python pairs. Integer keys are written as
+    ``Text`` (decimal digits), whatever their size, so that readers meet one
+    key type; ``read_sequence_file`` restores them.
     """
     pairs = df.select(key, value)
     if isinstance(df.schema[key].dataType, T.IntegralType):
-        lo, hi = pairs.agg(F.min(key), F.max(key)).first()
-        if lo is not None and (lo < INT32_MIN or hi > INT32_MAX):
-            pairs = pairs.select(F.col(key).cast("string"), value)
+        pairs = pairs.select(F.col(key).cast("string"), value)
     pairs.rdd.map(tuple).saveAsSequenceFile(path)
 
 
@@ -106,14 +101,16 @@ def save_new_table(df: DataFrame, table: str, path: str | None = None) -> None:
 
 
 def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
-    """Drop ``table`` if present, then create it from ``df``.
+    """Put ``df`` in place of ``table``, which need not exist yet.
 
-    ``df`` must not read ``table`` itself: dropping first would delete its
-    input. Compute the new version from other sources or a copy.
+    The new rows are written first, to ``path`` or a new folder, so a failure
+    leaves the stored table as it was, and ``df`` may read that table.
     """
     spark = df.sparkSession
+    location = path or scratch_path(spark, "table")
+    df.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    save_new_table(df, table, path)
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
 
 
 def drop_table(spark: SparkSession, table: str, namespace: str | None = None) -> None:

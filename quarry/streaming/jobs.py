@@ -33,13 +33,19 @@ from quarry.operators.fleet import stolen_plates
 Trigger = dict
 
 
-def _run(writer, base: str, name: str, trigger: Trigger | None) -> StreamingQuery:
+def _start(writer, base: str, name: str, trigger: Trigger | None) -> StreamingQuery:
     trig = trigger or {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{base}/checkpoints/{name}").trigger(**trig).start()
+    return writer.option("checkpointLocation", f"{base}/checkpoints/{name}").queryName(name).trigger(**trig).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
-        raise RuntimeError(f"streaming job {name} failed: {query.exception()}")
-    return query
+        raise RuntimeError(f"streaming job {query.name} failed: {query.exception()}")
+
+
+def _run(writer, base: str, name: str, trigger: Trigger | None) -> None:
+    _finish(_start(writer, base, name, trigger))
 
 
 def _batch_folder(base: str, table: str, batch_id: int) -> str:
@@ -115,9 +121,9 @@ def stream_hit_parade(lines: DataFrame, base: str, trigger: Trigger | None = Non
         old = state.get if state.exists else (0, 0, 0)
         local, radio, skip = old
         for pdf in batches:
-            local += int(pdf["local"].fillna(0).sum())
-            radio += int(pdf["radio"].fillna(0).sum())
-            skip += int(pdf["skip"].fillna(0).sum())
+            local += int(pdf["local"].sum())
+            radio += int(pdf["radio"].sum())
+            skip += int(pdf["skip"].sum())
         state.update((local, radio, skip))
         was, now = old[0] + old[1] > 0, local + radio > 0
         yield pd.DataFrame({
@@ -129,7 +135,7 @@ def stream_hit_parade(lines: DataFrame, base: str, trigger: Trigger | None = Non
     spark = lines.sparkSession
     changes = (
         lines.dropDuplicates()
-        .select("user", "track", "local", "radio", "skip")
+        .select("user", "track", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("local", "radio", "skip")])
         .groupBy("user", "track")
         .applyInPandasWithState(pair_deltas, TRACK_DELTAS, PAIR_STATE, "update", GroupStateTimeout.NoTimeout)
     )
@@ -210,12 +216,17 @@ def stream_parse_search_log(lines: DataFrame, base: str, trigger: Trigger | None
     """Parse streamed search-log lines into a file sink, quarantining invalid ones.
 
     Valid rows go to ``parsed/`` and rejected lines with their reason to
-    ``quarantine/``, each a file sink with its own checkpoint.
+    ``quarantine/``, each a file sink with its own checkpoint. Both streams run
+    side by side, also under a trigger that never ends.
     """
     valid, rejected = S.parse_search_log(lines)
     parsed_path, quarantine_path = f"{base}/parsed", f"{base}/quarantine"
-    _run(rejected.writeStream.format("parquet").option("path", quarantine_path), base, "quarantine", trigger)
-    _run(valid.writeStream.format("parquet").option("path", parsed_path), base, "parsed", trigger)
+    running = [
+        _start(rejected.writeStream.format("parquet").option("path", quarantine_path), base, "quarantine", trigger),
+        _start(valid.writeStream.format("parquet").option("path", parsed_path), base, "parsed", trigger),
+    ]
+    for query in running:
+        _finish(query)
     return lines.sparkSession.read.parquet(parsed_path)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from quarry.plans import listening, retail, search
 from quarry.sources.tables import read_table
 

@@ -9,7 +9,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from quarry.operators import listening as L
 from quarry.operators import retail as R
 from quarry.plans import retail

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from quarry.functions.partitioning import spread_for_cpu
+from quarry.functions.partitioning import spread
 from quarry.session import materialize, scratch_path, shuffle_partitions
 from quarry.sources import sinks
 
 
-def test_spread_only_when_the_scan_is_narrow(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert spread_for_cpu(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread_for_cpu(wide, 4).rdd.getNumPartitions() == 6
+def test_spread_follows_the_number_given(spark):
+    rows = spark.range(100).repartition(6)
+    assert spread(rows, 4).rdd.getNumPartitions() == 4
+    assert spread(rows, None).rdd.getNumPartitions() == 6
 
 
 def test_scratch_paths_are_new_and_materialize_round_trips(spark):
