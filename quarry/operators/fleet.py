@@ -3,7 +3,7 @@ audits, hotspots, garage joins and resale chains."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ranking import with_position, with_row_index
@@ -99,6 +99,30 @@ def arrival_order_audit(sightings: DataFrame) -> DataFrame:
     return series_order_audit(sightings, "plate", ["received_at", "ts_ms", "x", "y"], "ts_ms")
 
 
+def cloned_plates(sightings: DataFrame, max_speed: int = 200) -> DataFrame:
+    """Per plate, its distinct sightings and the trips between them faster than ``max_speed`` km/h.
+
+    Plates are compared in upper case. Distance and time are compared as squares
+    of whole numbers, so a trip at exactly ``max_speed`` is never too fast.
+    """
+    seen = sightings.select(F.upper("plate").alias("plate"), "ts_ms", "x", "y").distinct()
+    trips = Window.partitionBy("plate").orderBy("ts_ms", "x", "y")
+
+    def squared_step(column: str) -> Column:
+        step = (F.col(column) - F.lag(column).over(trips)).cast("decimal(18,0)")
+        return step * step
+
+    km, ms = squared_step("x") + squared_step("y"), squared_step("ts_ms")
+    ms_per_hour = 3_600_000
+    # km / (ms / ms_per_hour) > max_speed, squared.
+    too_fast = km.cast("decimal(24,0)") * F.lit(ms_per_hour**2).cast("decimal(14,0)") > ms.cast("decimal(28,0)") * F.lit(
+        max_speed**2
+    ).cast("decimal(10,0)")
+    return seen.withColumn("too_fast", too_fast).groupBy("plate").agg(
+        F.count(F.lit(1)).alias("sightings"), F.count_if("too_fast").alias("too_fast")
+    )
+
+
 def _cell_id(cx, cy):
     """Text id ``x:y`` of a grid cell; any total order serves as a component label."""
     return F.concat(cx.cast("string"), F.lit(":"), cy.cast("string"))

@@ -53,6 +53,27 @@ def sales_count_by_category(sales: DataFrame, labels: DataFrame) -> DataFrame:
     return per_product.groupBy("label").agg(F.sum("sales").alias("sales"))
 
 
+def store_sales_report(sales: DataFrame, labels: DataFrame) -> DataFrame:
+    """Revenue, sales and distinct clients per store, month and label, with all subtotals.
+
+    Null in one of the three columns means that the row totals over it. Sales
+    are first reduced to one row per client of each store, month and label, so
+    the subtotals start from those.
+    """
+    month = F.trunc(F.col("sold_at").cast("date"), "month").alias("month")
+    per_client = (
+        sales.join(labels, "product_id")
+        .groupBy("store_id", month, "label", "client_id")
+        .agg(F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("sales"))
+    )
+    report = per_client.cube("store_id", "month", "label").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0).cast("bigint")).alias("revenue"),
+        F.sum("sales").alias("sales"),
+        F.count_distinct("client_id").alias("clients"),
+    )
+    return report.where(F.col("sales").isNotNull())
+
+
 def best_seller_by_category(sales: DataFrame, labels: DataFrame) -> DataFrame:
     """Per label, the product with the most sale rows; ties to the smaller id."""
     per_product = sales_per_product(sales).join(labels, "product_id")

@@ -66,6 +66,21 @@ FROM o GROUP BY plate
 """
 
 
+def cloned_plates(spark: SparkSession, data_dir: str, max_speed: int = 200) -> DataFrame:
+    """Every plate with its number of trips too fast for one vehicle."""
+    return V.cloned_plates(read_table(spark, data_dir, "sightings"), max_speed)
+
+
+CLONED_PLATES_SQL = """
+WITH s AS (SELECT DISTINCT upper(plate) AS plate, ts_ms, x, y FROM sightings),
+t AS (SELECT plate, ts_ms - LAG(ts_ms) OVER w AS ms, x - LAG(x) OVER w AS dx, y - LAG(y) OVER w AS dy
+      FROM s WINDOW w AS (PARTITION BY plate ORDER BY ts_ms, x, y))
+SELECT plate, COUNT(*) AS sightings,
+       COUNT(*) FILTER (CAST(dx * dx + dy * dy AS HUGEINT) * 12960000000000 > CAST(ms AS HUGEINT) * ms * 40000) AS too_fast
+FROM t GROUP BY plate
+"""
+
+
 def sighting_hotspots(
     spark: SparkSession, data_dir: str, cell_km: int = 25, min_sightings: int = 3
 ) -> DataFrame:

@@ -66,6 +66,21 @@ SELECT label, CAST(COALESCE(SUM(price), 0) AS BIGINT) AS revenue FROM ({KEPT_SAL
 """
 
 
+def store_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, sales and clients per store, month and category label, with every subtotal."""
+    sales, labels = kept_sales_inputs(spark, data_dir)
+    return R.store_sales_report(sales, labels)
+
+
+STORE_SALES_REPORT_SQL = """
+SELECT store_id, CAST(date_trunc('month', sold_at) AS DATE) AS month, c.label,
+       CAST(COALESCE(SUM(price), 0) AS BIGINT) AS revenue, COUNT(*) AS sales, COUNT(DISTINCT client_id) AS clients
+FROM (SELECT DISTINCT * FROM receipts) r JOIN products p USING (product_id) JOIN categories c USING (category_id)
+GROUP BY CUBE (store_id, CAST(date_trunc('month', sold_at) AS DATE), c.label)
+HAVING COUNT(*) > 0
+"""
+
+
 def best_seller_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each label, the product sold most often (rows, not revenue)."""
     sales, labels = kept_sales_inputs(spark, data_dir)
