@@ -16,9 +16,9 @@ from quarry.session import materialize
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Label every document with the language found; documents without any go."""
-    found = languages.identify_languages(docs, languages.labelled_sample(docs, ~held_out()))
-    known = found.where(F.col("lang_pred") != languages.UNKNOWN).select("doc_id", "lang_pred")
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = languages.identify_languages(docs, languages.labelled_sample(docs, ~held_out()), keep_row=True)
+    known = found.where(F.col("lang_pred") != languages.UNKNOWN)
+    return known.select("row.*", "text", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.words import text_slices
 
@@ -170,7 +171,11 @@ def labelled_sample(
 
 
 def identify_languages(
-    docs: DataFrame, texts: dict[str, list[str]], id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    texts: dict[str, list[str]],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep_row: bool = False,
 ) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs``.
 
@@ -178,11 +183,14 @@ def identify_languages(
     many fewer phrases the best language needs than the next one, from 0 to 1
     (1 with a single language). Equal languages: the first by name. A null text
     or one without letters is ``und`` with score 0, as is every text if nothing
-    was learned.
+    was learned. ``keep_row`` adds ``text`` and the other columns of ``docs`` as
+    the struct ``row``.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    others = F.struct(*[F.col(c) for c in docs.columns if c != text_col]).alias("row")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *[others] * keep_row)
+    kept = ["text", "row"] * keep_row
     if not texts:
-        return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), *kept)
     learned = train_languages(texts)
     # A few MB for each language, whatever the number of documents.
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -205,9 +213,11 @@ def identify_languages(
                         part["doc_id"],
                         pa.array(names[np.where(known, best, -1)], pa.string()),
                         pa.array(np.where(known, ahead, 0.0)),
+                        *[part[column] for column in kept],
                     ],
-                    names=["doc_id", "lang_pred", "score"],
+                    names=["doc_id", "lang_pred", "score", *kept],
                 )
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(identify, f"doc_id {id_type}, lang_pred string, score double")
+    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    schema = T.StructType([rows.schema["doc_id"], *found, *[rows.schema[column] for column in kept]])
+    return rows.mapInArrow(identify, schema)
