@@ -19,7 +19,6 @@ all repeats. The tree is never built whole:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
