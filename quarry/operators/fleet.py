@@ -35,6 +35,24 @@ def stolen_plates(registrations: DataFrame) -> DataFrame:
     return registrations.where(F.col("status") == STOLEN).select("plate").distinct()
 
 
+def parse_sighting_lines(lines: DataFrame, line_col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) camera lines ``ts_ms plate x y``, from a batch or a stream alike.
+
+    Fields are separated by single spaces and further ones are ignored. Time and
+    position must be whole 64-bit numbers. Rejected rows are (line, reason).
+    """
+    def number(at: int) -> Column:
+        field = F.get("fields", F.lit(at))
+        return F.when(field.rlike(r"^-?[0-9]+\z"), field.try_cast("bigint"))
+
+    split = lines.select(F.col(line_col).alias("line"), F.split(line_col, " ", -1).alias("fields"))
+    parsed = split.select("line", number(0).alias("ts_ms"), F.get("fields", F.lit(1)).alias("plate"),
+                          number(2).alias("x"), number(3).alias("y"))
+    complete = F.col("ts_ms").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
+    rejected = parsed.where(~complete).select("line", F.lit("time or position is not a whole number").alias("reason"))
+    return parsed.where(complete).drop("line"), rejected
+
+
 def trace_stolen(sightings: DataFrame, registrations: DataFrame) -> DataFrame:
     """Distinct sightings (plate, ts_ms, x, y) of plates registered as stolen.
 

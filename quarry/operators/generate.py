@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+N_LABELS = 30  # different texts in each label column of the star schema
+
 
 def draw(seed: int, field: str, *parts: Column) -> Column:
     """Non-negative 64-bit hash of the seed, the field name and ``parts``."""
@@ -29,105 +31,92 @@ def label(prefix: str, n: int, seed: int, field: str, *parts: Column) -> Column:
     return F.concat(F.lit(prefix), uniform_int(seed, field, 0, n, *parts).cast("string"))
 
 
-def date_in(seed: int, field: str, start: dt.date, end: dt.date, *parts: Column) -> Column:
-    """Date in [start, end)."""
-    days = max(1, (end - start).days)
-    return F.date_add(F.lit(start), uniform_int(seed, field, 0, days, *parts).cast("int"))
+def minute_in(seed: int, field: str, first: dt.datetime, last: dt.datetime, *parts: Column) -> Column:
+    """Whole minute from ``first`` to ``last``, both cut to the minute and included."""
+    first, last = (moment.replace(second=0, microsecond=0) for moment in (first, last))
+    n_minutes = int((last - first).total_seconds() // 60) + 1
+    start = F.lit(first.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.timestamp_add("MINUTE", uniform_int(seed, field, 0, n_minutes, *parts), start)
 
 
 def generate_log_table(
     spark: SparkSession,
     n_rows: int,
+    first: dt.datetime,
+    last: dt.datetime,
     seed: int = 5,
-    n_users: int = 50,
-    n_tracks: int = 100,
-    start: dt.date = dt.date(2023, 1, 1),
-    end: dt.date = dt.date(2027, 1, 1),
-    max_tags: int = 5,
-    n_tags: int = 50,
+    n_stores: int = 50,
+    n_products: int = 100,
+    max_keywords: int = 9,
+    n_keywords: int = 50,
     partitions: int | None = None,
 ) -> DataFrame:
-    """A listening-log-shaped table: labels, counters, a date and a list field.
+    """A sales log with integers, labels, a time between ``first`` and ``last``, and a list.
 
-    Counters start at 1 like play reports; ``genre`` depends on the track
-    (it hashes the track label), so one track always has the same genre.
+    ``category`` hashes the product's label, so one product always has the same category.
     """
-    ids = spark.range(0, n_rows, numPartitions=partitions) if partitions else spark.range(0, n_rows)
-    rid = F.col("id")
-    track = label("track", n_tracks, seed, "track", rid)
-    n_tag = uniform_int(seed, "n_tags", 1, max_tags + 1, rid)
-    tags = F.transform(
-        F.sequence(F.lit(1).cast("bigint"), n_tag),
-        lambda k: F.concat(F.lit("tag"), uniform_int(seed, "tag", 0, n_tags, rid, k).cast("string")),
+    ids = spark.range(0, n_rows, numPartitions=partitions)
+    row = F.col("row_id")
+    keywords = F.transform(
+        F.sequence(F.lit(1).cast("bigint"), uniform_int(seed, "n_keywords", 1, max_keywords + 1, row)),
+        lambda k: label("keyword", n_keywords, seed, "keyword", row, k),
+    )
+    return ids.select(F.col("id").alias("row_id")).select(
+        "row_id",
+        minute_in(seed, "sold_at", first, last, row).alias("sold_at"),
+        label("store", n_stores, seed, "store", row).alias("store"),
+        uniform_int(seed, "price", 1, 500, row).alias("price"),
+        label("product", n_products, seed, "product", row).alias("product"),
+        keywords.alias("keywords"),
+    ).select(
+        "row_id", "sold_at", "store", "price", "product",
+        label("category", 8, seed, "category", F.col("product")).alias("category"), "keywords",
     )
-    return ids.select(
-        label("user", n_users, seed, "user", rid).alias("user"),
-        track.alias("track"),
-        uniform_int(seed, "local", 1, 20, rid).alias("local"),
-        uniform_int(seed, "radio", 1, 15, rid).alias("radio"),
-        uniform_int(seed, "skip", 1, 10, rid).alias("skip"),
-        date_in(seed, "day", start, end, rid).alias("day"),
-        tags.alias("tags"),
-    ).withColumn("genre", label("genre", 12, seed, "genre", F.col("track")))
 
 
 def generate_star_schema(
-    spark: SparkSession,
-    n_categories: int,
-    n_products: int,
-    n_sales: int,
-    n_stores: int = 40,
-    n_clients: int = 1000,
-    seed: int = 10,
-    start: dt.date = dt.date(2023, 1, 1),
-    end: dt.date = dt.date(2027, 1, 1),
+    spark: SparkSession, sizes: dict[str, int], first: dt.datetime, last: dt.datetime, seed: int = 10
 ) -> dict[str, DataFrame]:
-    """Related tables with sequential ids from 1 and foreign keys that always resolve."""
-    cats = spark.range(1, n_categories + 1).select(
-        F.col("id").alias("category_id"), F.concat(F.lit("category"), F.col("id").cast("string")).alias("label")
-    )
-    pid = F.col("id")
-    products = spark.range(1, n_products + 1).select(
-        pid.alias("product_id"),
-        F.concat(F.lit("product"), pid.cast("string")).alias("name"),
-        (uniform_int(seed, "list_price", 100, 50000, pid) / F.lit(100.0)).alias("list_price"),
-        uniform_int(seed, "category", 1, n_categories + 1, pid).alias("category_id"),
+    """Clients, stores, categories, products and sales, with ids from 1 and foreign keys that resolve.
+
+    ``sizes`` holds the rows of each table. Sales happen at whole minutes from ``first`` to ``last``.
+    """
+
+    def table(name: str, key: str, *columns: Column) -> DataFrame:
+        return spark.range(1, sizes[name] + 1).select(F.col("id").alias(key), *columns)
+
+    def text(name: str, table_name: str) -> Column:
+        return label(name, N_LABELS, seed, f"{table_name}.{name}", F.col("id")).alias(name)
+
+    def foreign_key(name: str, target: str, table_name: str) -> Column:
+        return uniform_int(seed, f"{table_name}.{name}", 1, sizes[target] + 1, F.col("id")).alias(name)
+
+    return {
+        "clients": table("clients", "client_id", text("last_name", "clients"), text("first_name", "clients")),
+        "stores": table("stores", "store_id", text("address", "stores")),
+        "categories": table("categories", "category_id", text("category_label", "categories")),
+        "products": table(
+            "products", "product_id", text("product_label", "products"),
+            uniform_int(seed, "products.price", 1, 31, F.col("id")).alias("price"),
+            foreign_key("category_id", "categories", "products"),
+        ),
+        "sales": table(
+            "sales", "sale_id", foreign_key("client_id", "clients", "sales"), foreign_key("store_id", "stores", "sales"),
+            foreign_key("product_id", "products", "sales"),
+            minute_in(seed, "sales.sold_at", first, last, F.col("id")).alias("sold_at"),
+        ),
+    }
+
+
+def join_star_schema(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every sale with the columns of the client, store, product and category it refers to."""
+    joined = (
+        tables["sales"]
+        .join(tables["clients"], "client_id")
+        .join(tables["stores"], "store_id")
+        .join(tables["products"].join(tables["categories"], "category_id"), "product_id")
     )
-    sid = F.col("id")
-    minutes = max(1, int((end - start).total_seconds() // 60))
-    sales = spark.range(1, n_sales + 1).select(
-        sid.alias("sale_id"),
-        F.timestamp_add("MINUTE", uniform_int(seed, "minute", 0, minutes, sid), F.lit(f"{start:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")).alias("sold_at"),
-        label("store", n_stores, seed, "store", sid).alias("store_id"),
-        label("client", n_clients, seed, "client", sid).alias("client_id"),
-        uniform_int(seed, "product", 1, n_products + 1, sid).alias("product_id"),
-        uniform_int(seed, "price", 1, 500, sid).alias("price"),
+    return joined.select(
+        "sale_id", "sold_at", "client_id", "last_name", "first_name", "store_id", "address",
+        "product_id", "product_label", "price", "category_id", "category_label",
     )
-    return {"categories": cats, "products": products, "sales": sales}
-
-
-def star_schema_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct ids and foreign keys that do not resolve (0 when valid)."""
-    cats, products, sales = tables["categories"], tables["products"], tables["sales"]
-    orphan_products = products.join(cats, "category_id", "left_anti")
-    orphan_sales = sales.join(products.select("product_id"), "product_id", "left_anti")
-
-    def summary(name: str, df: DataFrame, key: str, orphans: DataFrame | None) -> DataFrame:
-        zero = F.lit(0).cast("bigint")
-        parts = df.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("distinct_ids")
-        ).select(F.lit(name).alias("table"), "rows", "distinct_ids", zero.alias("orphan_refs"))
-        if orphans is not None:
-            parts = parts.unionByName(
-                orphans.agg(F.count(F.lit(1)).alias("orphan_refs")).select(
-                    F.lit(name).alias("table"), zero.alias("rows"), zero.alias("distinct_ids"), "orphan_refs"
-                )
-            )
-        return parts.groupBy("table").agg(
-            F.sum("rows").alias("rows"), F.sum("distinct_ids").alias("distinct_ids"),
-            F.sum("orphan_refs").alias("orphan_refs"),
-        )
-
-    return summary("categories", cats, "category_id", None).unionByName(
-        summary("products", products, "product_id", orphan_products)
-    ).unionByName(summary("sales", sales, "sale_id", orphan_sales))

@@ -11,7 +11,7 @@ map task before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ranking import top_k_per_group, with_position
@@ -236,3 +236,31 @@ def rank_tracks_by_time(times: DataFrame, tracks: DataFrame) -> DataFrame:
     titled = per_track.join(tracks.select("track_id", "title"), "track_id")
     ranked = with_position(titled, [F.col("total_ms").desc(), F.col("track_id").asc()])
     return ranked.select("track_id", "title", "total_ms", "position")
+
+
+def audience_by_birth_decade(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Plays and listeners per year and birth decade, by the profile valid when a line was logged.
+
+    A profile change holds from its time to the next change of the same user;
+    of changes at one time the last by ``change_id`` holds. Lines are reduced to
+    plays per user and moment before they meet the user's changes.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("changed_at", "change_id")
+    born = F.when(F.col("op") == "upsert", F.col("birth_year"))
+    profiles = changes.where(F.col("op").isin("upsert", "delete") & F.col("changed_at").isNotNull()).select(
+        F.col("user_id").alias("user"),
+        (born - F.pmod(born, F.lit(10))).alias("birth_decade"),
+        F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(in_order).alias("valid_to"),
+    )
+    plays = distinct_lines(lines).groupBy("user", "logged_at").agg(F.sum(plays_expr()).alias("plays"))
+    valid = (F.col("logged_at") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("logged_at") < F.col("valid_to"))
+    )
+    at_the_time = plays.alias("p").join(profiles.alias("m"), (F.col("p.user") == F.col("m.user")) & valid, "left")
+    per_user = at_the_time.groupBy(F.year("logged_at").alias("year"), "birth_decade", "p.user").agg(
+        F.sum("plays").alias("plays")
+    )
+    return per_user.groupBy("year", "birth_decade").agg(
+        F.sum("plays").alias("plays"), F.count_if(F.col("plays") > 0).alias("listeners")
+    )

@@ -1,44 +1,50 @@
-"""Generation jobs sized from real tables: synthetic logs and star schemas
-with the same row counts and key domains as the tables they stand in for."""
+"""Generation jobs sized from the sales tables: synthetic logs and star schemas
+with the row counts, key domains and time range of the tables they stand in for."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import generate as N
+from quarry.plans.outputs import output_path, store, write_parquet
 from quarry.sources.tables import read_table
 
+NO_SALES = dt.datetime(2025, 1, 1)  # when no sale has a time
 
-def generate_log_table(spark: SparkSession, data_dir: str, seed: int = 5) -> DataFrame:
-    """A seeded listening-log table as large as ``listens``, over as many users and tracks."""
-    sizes = read_table(spark, data_dir, "listens").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct("user").alias("users"),
-        F.approx_count_distinct("track").alias("tracks"),
-    ).first()
-    return N.generate_log_table(
-        spark, int(sizes["n"]), seed=seed, n_users=max(1, int(sizes["users"])), n_tracks=max(1, int(sizes["tracks"]))
-    )
 
+def _sales_profile(spark: SparkSession, data_dir: str) -> dict:
+    """Rows, distinct keys and first and last time of the stored sales."""
+    profile = read_table(spark, data_dir, "receipts").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_distinct(f"{key}_id").alias(f"{key}s") for key in ("store", "client", "product")],
+        F.min("sold_at").alias("first"),
+        F.max("sold_at").alias("last"),
+    ).first().asDict()
+    return profile | {end: profile[end] or NO_SALES for end in ("first", "last")}
 
-def generate_star_schema(spark: SparkSession, data_dir: str, seed: int = 10) -> DataFrame:
-    """A seeded sales star schema sized like receipts, products and categories.
 
-    Returns per generated table its rows, distinct ids and unresolved
-    foreign keys (always 0).
-    """
-    n_sales = read_table(spark, data_dir, "receipts").count()
-    n_products = read_table(spark, data_dir, "products").count()
-    n_categories = read_table(spark, data_dir, "categories").count()
-    tables = N.generate_star_schema(
-        spark, max(1, n_categories), max(1, n_products), n_sales, seed=seed
+def generate_log_table(
+    spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = 5, out: str | None = None
+) -> DataFrame:
+    """Write a seeded sales log, by default as long as ``receipts``; return it as stored."""
+    sales = _sales_profile(spark, data_dir)
+    log = N.generate_log_table(
+        spark, sales["rows"] if rows is None else rows, sales["first"], sales["last"], seed,
+        n_stores=max(1, sales["stores"]), n_products=max(1, sales["products"]),
     )
-    return N.star_schema_report(tables)
+    return store(spark, log, "generated_log", out)
 
 
-GENERATE_STAR_SCHEMA_SQL = """
-SELECT 'categories' AS "table", COUNT(*) AS rows, COUNT(*) AS distinct_ids, 0 AS orphan_refs FROM categories
-UNION ALL SELECT 'products', COUNT(*), COUNT(*), 0 FROM products
-UNION ALL SELECT 'sales', COUNT(*), COUNT(*), 0 FROM receipts
-"""
+def generate_star_schema(spark: SparkSession, data_dir: str, seed: int = 10, out: str | None = None) -> DataFrame:
+    """Write five related sales tables sized like the stored ones; return every sale with all it refers to."""
+    sales = _sales_profile(spark, data_dir)
+    sizes = {"clients": sales["clients"], "stores": sales["stores"], "sales": sales["rows"]}
+    sizes |= {name: read_table(spark, data_dir, name).count() for name in ("categories", "products")}
+    tables = N.generate_star_schema(
+        spark, {name: max(1, n) for name, n in sizes.items()}, sales["first"], sales["last"], seed
+    )
+    base = output_path(spark, "star_schema", out)
+    return N.join_star_schema({name: write_parquet(table, f"{base}/{name}") for name, table in tables.items()})

@@ -270,3 +270,21 @@ def load_counters(stored: DataFrame, load: DataFrame, how: str, out_path: str) -
 def store_counters(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Persist a counter table to a fresh folder."""
     return store(spark, df, name)
+
+
+def audience_by_birth_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per year and birth decade, by each line's profile at its time."""
+    return L.audience_by_birth_decade(read_table(spark, data_dir, "listens"), read_table(spark, data_dir, "members"))
+
+
+AUDIENCE_BY_BIRTH_DECADE_SQL = """
+WITH l AS (SELECT row_number() OVER () AS line, * FROM (SELECT DISTINCT * FROM listens)),
+p AS (SELECT l.line, l."user", year(l.logged_at) AS year, COALESCE(l.local, 0) + COALESCE(l.radio, 0) AS plays,
+             CASE WHEN m.op = 'upsert' THEN CAST(floor(m.birth_year / 10.0) * 10 AS INTEGER) END AS birth_decade
+      FROM l LEFT JOIN members m ON m.user_id = l."user" AND m.op IN ('upsert', 'delete') AND m.changed_at <= l.logged_at
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY l.line ORDER BY m.changed_at DESC, m.change_id DESC) = 1),
+u AS (SELECT year, birth_decade, "user", SUM(plays) AS plays FROM p GROUP BY ALL)
+SELECT CAST(year AS INTEGER) AS year, birth_decade, CAST(SUM(plays) AS BIGINT) AS plays,
+       COUNT(*) FILTER (WHERE plays > 0) AS listeners
+FROM u GROUP BY year, birth_decade
+"""

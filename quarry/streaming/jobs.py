@@ -28,7 +28,7 @@ from quarry.functions.ranking import best_per_group, with_position
 from quarry.operators import keyed as K
 from quarry.operators import listening as L
 from quarry.operators import search as S
-from quarry.operators.fleet import stolen_plates
+from quarry.operators.fleet import parse_sighting_lines, stolen_plates
 
 Trigger = dict
 
@@ -212,6 +212,25 @@ def stream_trace_stolen(
     return sightings.sparkSession.read.parquet(path)
 
 
+def stream_last_positions(
+    lines: DataFrame, registrations: DataFrame, base: str, trigger: Trigger | None = None
+) -> DataFrame:
+    """Keep each stolen vehicle's last known position current while plain camera lines arrive.
+
+    The greatest (ts_ms, x, y) of a plate stays, so late or repeated lines never
+    replace a newer position. Lines that don't parse go to ``rejected/``.
+    """
+    valid, rejected = parse_sighting_lines(lines)
+    quarantine = _start(
+        rejected.writeStream.format("parquet").option("path", f"{base}/rejected"), base, "rejected", trigger
+    )
+    seen = valid.join(stolen_plates(registrations), "plate", "left_semi")
+    latest = [F.max(F.struct("ts_ms", "x", "y")).alias("last")]
+    positions = keyed_totals(seen, ["plate"], latest, base, "positions", trigger)
+    _finish(quarantine)
+    return positions.select("plate", "last.*")
+
+
 def stream_parse_search_log(lines: DataFrame, base: str, trigger: Trigger | None = None) -> DataFrame:
     """Parse streamed search-log lines into a file sink, quarantining invalid ones.
 

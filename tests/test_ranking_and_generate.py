@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ranking import best_per_group, top_k_per_group, with_position, with_row_index
 from quarry.operators import generate as N
+from quarry.plans import generate
+from table_helpers import data_dir
 
 
 def test_positions_equal_row_number_whatever_the_partitioning(spark):
@@ -30,21 +32,30 @@ def test_group_winners(spark):
     assert sorted((r.grp, r.item, r.rank) for r in top) == [("g", "a", 1), ("g", "b", 2), ("h", "z", 1)]
 
 
+FIRST, LAST = dt.datetime(2024, 1, 1, 10, 30, 59), dt.datetime(2024, 1, 1, 12, 0, 1)
+
+
 def test_log_generator_is_seeded_and_in_domain(spark):
-    a = N.generate_log_table(spark, 2000, seed=5, n_users=50, n_tracks=100)
-    b = N.generate_log_table(spark, 2000, seed=5, n_users=50, n_tracks=100, partitions=3)
-    assert sorted(a.collect()) == sorted(b.collect())
-    stats = a.agg(
-        F.count_distinct("user").alias("users"), F.min("local").alias("lo"), F.max("local").alias("hi"),
-        F.min("day").alias("d0"), F.max("day").alias("d1"), F.max(F.size("tags")).alias("tags"),
-    ).collect()[0]
-    assert stats.users <= 50 and stats.lo >= 1 and stats.hi < 20 and stats.tags <= 5
-    assert stats.d0 >= dt.date(2023, 1, 1) and stats.d1 < dt.date(2027, 1, 1)
-    genres = a.groupBy("track").agg(F.count_distinct("genre").alias("g")).where("g > 1")
-    assert genres.count() == 0
-
-
-def test_star_schema_keys_resolve(spark):
-    tables = N.generate_star_schema(spark, 7, 50, 3000)
-    report = {r.table: (r.rows, r.distinct_ids, r.orphan_refs) for r in N.star_schema_report(tables).collect()}
-    assert report == {"categories": (7, 7, 0), "products": (50, 50, 0), "sales": (3000, 3000, 0)}
+    a = N.generate_log_table(spark, 2000, FIRST, LAST, n_stores=5, n_products=20)
+    b = N.generate_log_table(spark, 2000, FIRST, LAST, n_stores=5, n_products=20, partitions=3)
+    rows = sorted(a.collect())
+    assert rows == sorted(b.collect())
+    assert rows != sorted(N.generate_log_table(spark, 2000, FIRST, LAST, seed=6, n_stores=5, n_products=20).collect())
+    assert [r.row_id for r in rows] == list(range(2000))
+    assert {r.store for r in rows} == {f"store{i}" for i in range(5)}
+    assert {len(r.keywords) for r in rows} == set(range(1, 10))
+    assert min(r.price for r in rows) >= 1 and max(r.price for r in rows) <= 499
+    times = {r.sold_at for r in rows}
+    assert min(times) == dt.datetime(2024, 1, 1, 10, 30) and max(times) == dt.datetime(2024, 1, 1, 12, 0)
+    assert len({(r.product, r.category) for r in rows}) == 20
+
+
+def test_star_schema_stores_five_tables_whose_keys_resolve(spark, tmp_path):
+    out = str(tmp_path / "star")
+    sales = generate.generate_star_schema(spark, data_dir("sf0.001"), out=out)
+    receipts = spark.read.parquet(data_dir("sf0.001") + "/receipts.parquet")
+    stored = {name: spark.read.parquet(f"{out}/{name}") for name in ("clients", "stores", "categories", "products", "sales")}
+    assert sales.count() == stored["sales"].count() == receipts.count()
+    assert stored["clients"].count() == receipts.where("client_id IS NOT NULL").select("client_id").distinct().count()
+    assert stored["stores"].agg(F.min("store_id"), F.max("store_id")).first()[:] == (1, stored["stores"].count())
+    assert sorted(sales.collect()) == sorted(generate.generate_star_schema(spark, data_dir("sf0.001")).collect())
