@@ -1,15 +1,19 @@
 """Distributed integer matrices as entry tables (i, j, v), zero-based.
 
-A ``Matrix`` pairs its entry table with its shape. Entries that are not
-stored count as 0; dense results are produced by joining generated
-positions (``spark.range`` split into i and j, never a cross join) with the
-stored entries. The shape is the only value that reaches the driver.
+A ``Matrix`` pairs its entry table, one row per position, with its shape.
+Entries that are not stored count as 0. A matrix that stores every position is
+``complete``, and so are its transpose, multiples and sums; only for others do
+dense results join generated positions (``spark.range`` split into i and j, never
+a cross join) with the stored entries. The shape is the only value that reaches
+the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,27 +27,36 @@ class Matrix:
     entries: DataFrame
     n_rows: int
     n_cols: int
+    complete: bool = False
 
     @property
     def spark(self):
         return self.entries.sparkSession
 
 
-def from_rows(rows: DataFrame, index_col: str, values_col: str, n_rows: int | None = None) -> Matrix:
-    """Matrix whose row ``index_col`` holds the array ``values_col``.
+def from_rows(
+    rows: DataFrame, index_col: str, values_col: str, n_rows: int | None = None, pad: bool = False
+) -> Matrix:
+    """Matrix whose row ``index_col`` (each at most once) holds the array ``values_col``.
 
-    The width is the longest row; shorter rows are padded with zeros. Without
-    ``n_rows`` the height is the largest row index plus one.
+    The width is the longest row. With ``pad``, shorter rows and null values are
+    filled with stored zeros, in place. Without ``n_rows`` the height is the
+    largest row index plus one.
     """
-    entries = rows.select(
-        F.col(index_col).cast("bigint").alias("i"), F.posexplode(values_col).alias("j", "v")
-    ).select("i", F.col("j").cast("bigint"), F.col("v").cast("bigint"))
     shape = rows.agg(
-        F.max(F.col(index_col)).alias("mi"), F.max(F.size(values_col)).alias("w")
+        F.max(F.col(index_col)).alias("mi"), F.max(F.size(values_col)).alias("w"), F.count(F.lit(1)).alias("n")
     ).first()
     height = n_rows if n_rows is not None else (0 if shape["mi"] is None else int(shape["mi"]) + 1)
     width = 0 if shape["w"] is None else max(int(shape["w"]), 0)
-    return Matrix(entries, height, width)
+    values = F.col(values_col).cast("array<bigint>")
+    if pad:
+        zero = F.lit(0).cast("bigint")
+        stored = F.transform(F.coalesce(values, F.array().cast("array<bigint>")), lambda v: F.coalesce(v, zero))
+        values = F.concat(stored, F.array_repeat(zero, F.lit(width) - F.size(stored)))
+    entries = rows.select(F.col(index_col).cast("bigint").alias("i"), F.posexplode(values).alias("j", "v")).select(
+        "i", F.col("j").cast("bigint"), "v"
+    )
+    return Matrix(entries, height, width, complete=pad and shape["n"] == height)
 
 
 def from_entries(entries: DataFrame) -> Matrix:
@@ -69,6 +82,8 @@ def positions(spark, n_rows: int, n_cols: int) -> DataFrame:
 
 def dense(m: Matrix) -> DataFrame:
     """All positions of the shape with their value, 0 where nothing is stored."""
+    if m.complete:
+        return m.entries
     pos = positions(m.spark, m.n_rows, m.n_cols)
     inside = m.entries.where((F.col("i") < m.n_rows) & (F.col("j") < m.n_cols))
     return pos.join(inside, ["i", "j"], "left").select(
@@ -78,20 +93,20 @@ def dense(m: Matrix) -> DataFrame:
 
 def transpose(m: Matrix) -> Matrix:
     """Swap row and column indices; a projection, no shuffle."""
-    return Matrix(m.entries.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"), m.n_cols, m.n_rows)
+    return Matrix(m.entries.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"), m.n_cols, m.n_rows, m.complete)
 
 
 def reverse_rows(m: Matrix) -> Matrix:
     """Row i becomes row n_rows - 1 - i."""
     return Matrix(
-        m.entries.select((F.lit(m.n_rows - 1) - F.col("i")).alias("i"), "j", "v"), m.n_rows, m.n_cols
+        m.entries.select((F.lit(m.n_rows - 1) - F.col("i")).alias("i"), "j", "v"), m.n_rows, m.n_cols, m.complete
     )
 
 
 def head_rows(m: Matrix, k: int) -> Matrix:
     """The first ``k`` rows."""
     k = max(0, min(k, m.n_rows))
-    return Matrix(m.entries.where(F.col("i") < k), k, m.n_cols)
+    return Matrix(m.entries.where(F.col("i") < k), k, m.n_cols, m.complete)
 
 
 def with_entry_added(m: Matrix, i: int, j: int, delta: int) -> Matrix:
@@ -103,7 +118,7 @@ def with_entry_added(m: Matrix, i: int, j: int, delta: int) -> Matrix:
 
 def scale(m: Matrix, k: int) -> Matrix:
     """Every entry times ``k``."""
-    return Matrix(m.entries.select("i", "j", (F.col("v") * F.lit(k)).alias("v")), m.n_rows, m.n_cols)
+    return Matrix(m.entries.select("i", "j", (F.col("v") * F.lit(k)).alias("v")), m.n_rows, m.n_cols, m.complete)
 
 
 def add(a: Matrix, b: Matrix) -> Matrix:
@@ -115,7 +130,7 @@ def add(a: Matrix, b: Matrix) -> Matrix:
     if (a.n_rows, a.n_cols) != (b.n_rows, b.n_cols):
         raise ValueError(f"cannot add {a.n_rows}x{a.n_cols} and {b.n_rows}x{b.n_cols} matrices")
     summed = a.entries.unionByName(b.entries).groupBy("i", "j").agg(F.sum("v").alias("v"))
-    return Matrix(summed, a.n_rows, a.n_cols)
+    return Matrix(summed, a.n_rows, a.n_cols, a.complete or b.complete)
 
 
 def equals(a: Matrix, b: Matrix) -> Column | bool:
@@ -126,22 +141,62 @@ def equals(a: Matrix, b: Matrix) -> Column | bool:
     return diff.where(F.col("d") != 0).isEmpty()
 
 
-def multiply(a: Matrix, b: Matrix) -> Matrix:
+def _block_product(block: int):
+    """Multiply two square blocks; the key holds their first row, inner index and column."""
+
+    def run(key: tuple[int, int, int], cells: pd.DataFrame) -> pd.DataFrame:
+        left, right = cells[cells["is_left"]], cells[~cells["is_left"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"i": [], "j": [], "v": []}, dtype="int64")
+        x = np.zeros((left["row"].max() + 1, block), dtype=np.int64)
+        y = np.zeros((block, right["col"].max() + 1), dtype=np.int64)
+        x[left["row"], left["col"]] = left["v"]
+        y[right["row"], right["col"]] = right["v"]
+        if float(np.abs(x).max()) * float(np.abs(y).max()) * block >= 2.0**63:
+            x, y = x.astype(object), y.astype(object)  # exact; a product beyond 64 bits then fails
+        product = x @ y
+        row, col = np.nonzero(product)
+        return pd.DataFrame({"i": row + key[0], "j": col + key[2], "v": product[row, col].astype("int64")})
+
+    return run
+
+
+def multiply(a: Matrix, b: Matrix, block: int = 512) -> Matrix:
     """Matrix product; fails unless ``a.n_cols == b.n_rows``.
 
-    Entries are joined on the inner index and products summed per (i, j),
-    with partial aggregation before the shuffle. Stored zeros are skipped.
+    Both matrices are cut into square blocks. Tasks multiply pairs of blocks, and
+    the partial products are summed per (i, j), so each entry travels once for
+    every block of the other matrix it meets. Stored zeros are skipped.
     """
     if a.n_cols != b.n_rows:
         raise ValueError(f"inner sizes differ: {a.n_rows}x{a.n_cols} times {b.n_rows}x{b.n_cols}")
-    left = a.entries.where(F.col("v") != 0).select("i", F.col("j").alias("k"), F.col("v").alias("av"))
-    right = b.entries.where(F.col("v") != 0).select(F.col("i").alias("k"), "j", F.col("v").alias("bv"))
-    prod = left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
-    return Matrix(prod, a.n_rows, b.n_cols)
+
+    def begin(index: str) -> Column:
+        return F.col(index) - F.col(index) % block
+
+    def every(size: int) -> Column:
+        return F.explode(F.sequence(*[F.lit(x).cast("bigint") for x in (0, max(size - 1, 0), block)]))
+
+    cell = [(F.col("i") % block).alias("row"), (F.col("j") % block).alias("col"), "v"]
+    left = a.entries.where(F.col("v") != 0).select(
+        begin("i").alias("block_i"), begin("j").alias("block_k"), every(b.n_cols).alias("block_j"), *cell, F.lit(True).alias("is_left")
+    )
+    right = b.entries.where(F.col("v") != 0).select(
+        every(a.n_rows).alias("block_i"), begin("i").alias("block_k"), begin("j").alias("block_j"), *cell, F.lit(False).alias("is_left")
+    )
+    partial = (
+        left.unionByName(right)
+        .groupBy("block_i", "block_k", "block_j")
+        .applyInPandas(_block_product(block), "i bigint, j bigint, v bigint")
+    )
+    return Matrix(partial.groupBy("i", "j").agg(F.sum("v").alias("v")), a.n_rows, b.n_cols)
 
 
 def dense_rows(m: Matrix) -> DataFrame:
     """(i, values): every row as a zero-padded array of length n_cols, rows without entries included."""
+    if m.complete:
+        in_order = F.array_sort(F.collect_list(F.struct("j", "v")))
+        return m.entries.groupBy("i").agg(F.transform(in_order, lambda e: e["v"]).alias("values"))
     spark = m.spark
     stored = m.entries.where(F.col("j") < m.n_cols).groupBy("i").agg(
         F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("_m")

@@ -134,9 +134,9 @@ LEFT JOIN products p USING (product_id) LEFT JOIN categories c ON c.category_id
 """
 
 
-def sales_count_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per label read from the stored denormalised table, without a join."""
-    return R.label_counts(denormalize_sales(spark, data_dir))
+def sales_count_denormalized(spark: SparkSession, stored: str) -> DataFrame:
+    """Sales per label without a join, from what ``denormalize_sales`` wrote to the folder ``stored``."""
+    return R.label_counts(spark.read.parquet(f"{stored}/sales"))
 
 
 def append_enriched_sales(

@@ -52,9 +52,24 @@ def _batch_folder(base: str, table: str, batch_id: int) -> str:
     return f"{base}/{table}/batch={batch_id}"
 
 
-def _latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key among per-batch update folders below ``path``."""
-    updates = spark.read.parquet(path)
+def _read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version below ``path`` of a table that every batch writes whole."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
+#: Batches between two snapshots of a keyed table; must not change while a job's folder is in use.
+SNAPSHOT_EVERY = 32
+
+
+def _totals_before(spark: SparkSession, path: str, keys: Sequence[str], end: int, every: int) -> DataFrame:
+    """The keyed table at ``path`` before batch ``end``: its last snapshot, and the updates since."""
+    start = (end - 1) // every * every
+    updates = spark.read.parquet(f"{path}/updates").where(F.col("batch").between(start, end - 1))
+    if start > 0:
+        snapshot = spark.read.parquet(_batch_folder(path, "snapshots", start))
+        updates = updates.unionByName(snapshot.withColumn("batch", F.lit(start - 1)))
     values = [c for c in updates.columns if c not in (*keys, "batch")]
     return K.latest_per_key(updates.select(*keys, *values, "batch"), keys, ["batch"]).select(*keys, *values)
 
@@ -66,25 +81,36 @@ def keyed_totals(
     base: str,
     name: str,
     trigger: Trigger | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Running aggregates per key, kept in Spark state and published after each batch.
 
     Each batch writes the keys it changed, with their new totals, to its own
-    folder ``updates/batch=<id>`` (overwritten on replay). The stored table
-    is the newest row per key across those folders.
+    folder ``updates/batch=<id>`` (overwritten on replay). Every
+    ``snapshot_every`` batches the whole table is stored first, as it stood
+    before the batch, so a reader needs one snapshot and the updates since. An
+    update beyond a multiple of that number thus proves its snapshot complete.
     """
     totals = stream.groupBy(*keys).agg(*aggs)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        path = f"{base}/{name}"
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            before = _totals_before(batch.sparkSession, path, keys, batch_id, snapshot_every)
+            before.write.mode("overwrite").parquet(_batch_folder(path, "snapshots", batch_id))
         batch.write.mode("overwrite").parquet(_batch_folder(base, f"{name}/updates", batch_id))
 
     _run(totals.writeStream.outputMode("update").foreachBatch(publish), base, name, trigger)
-    return read_keyed_totals(stream.sparkSession, base, name, keys)
+    return read_keyed_totals(stream.sparkSession, base, name, keys, snapshot_every)
 
 
-def read_keyed_totals(spark: SparkSession, base: str, name: str, keys: Sequence[str]) -> DataFrame:
+def read_keyed_totals(
+    spark: SparkSession, base: str, name: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+) -> DataFrame:
     """The current table written by ``keyed_totals``."""
-    return _latest(spark, f"{base}/{name}/updates", keys)
+    path = f"{base}/{name}"
+    newest = spark.read.parquet(f"{path}/updates").agg(F.max("batch")).first()[0]
+    return _totals_before(spark, path, keys, (newest or 0) + 1, snapshot_every)
 
 
 def stream_load_counters(lines: DataFrame, base: str, trigger: Trigger | None = None) -> DataFrame:
@@ -109,11 +135,11 @@ def stream_hit_parade(lines: DataFrame, base: str, trigger: Trigger | None = Non
     dropped in state; each (user, track) pair touched by the batch folds its
     new lines into its merged counters (kept in state) and emits how it
     changes its track: +1 or -1 listener when its plays cross 0, and the
-    change of its plays minus skips. The per-track totals are kept as one
-    version per batch, ``tracks/batch=<id>``, built from the previous version
-    and the batch's changes (a replayed batch rebuilds its own version from
-    the intact previous one). The chart with positions is republished to
-    ``chart/`` after each batch. Returns the chart as last published.
+    change of its plays minus skips. The chart is kept as one version per
+    batch, ``chart/batch=<id>``, built from the previous version and the
+    batch's changes (a replayed batch rebuilds its own version from the intact
+    previous one), so readers never meet a half-written chart. Returns the
+    chart as last published.
     """
     def pair_deltas(key, batches, state):
         # Defined here so that it is shipped to the workers with the job
@@ -139,15 +165,13 @@ def stream_hit_parade(lines: DataFrame, base: str, trigger: Trigger | None = Non
         .groupBy("user", "track")
         .applyInPandasWithState(pair_deltas, TRACK_DELTAS, PAIR_STATE, "update", GroupStateTimeout.NoTimeout)
     )
-    chart_path = f"{base}/chart"
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         deltas = batch.groupBy("track").agg(
             F.sum("d_listeners").alias("d_listeners"), F.sum("d_score").alias("d_score")
         )
         if batch_id > 0:
             previous = spark.read.schema("track string, listeners long, score long").parquet(
-                f"{base}/tracks/batch={batch_id - 1}"
+                _batch_folder(base, "chart", batch_id - 1)
             )
         else:
             previous = spark.createDataFrame([], "track string, listeners long, score long")
@@ -157,19 +181,12 @@ def stream_hit_parade(lines: DataFrame, base: str, trigger: Trigger | None = Non
             (F.coalesce("listeners", zero) + F.coalesce("d_listeners", zero)).alias("listeners"),
             (F.coalesce("score", zero) + F.coalesce("d_score", zero)).alias("score"),
         )
-        stored = write_version(current, f"{base}/tracks/batch={batch_id}")
         order = [F.col("listeners").desc(), F.col("score").desc(), F.col("track").asc()]
-        chart = with_position(stored, order).select("track", "listeners", "score", "position")
-        chart.sortWithinPartitions("position").write.mode("overwrite").parquet(chart_path)
+        chart = with_position(current, order).select("track", "listeners", "score", "position")
+        chart.sortWithinPartitions("position").write.mode("overwrite").parquet(_batch_folder(base, "chart", batch_id))
 
     _run(changes.writeStream.outputMode("update").foreachBatch(publish), base, "hit_parade", trigger)
-    return spark.read.parquet(chart_path)
-
-
-def write_version(df: DataFrame, path: str) -> DataFrame:
-    """Write one version of a table and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _read_published(spark, f"{base}/chart")
 
 
 def stream_listening_time(plays: DataFrame, base: str, trigger: Trigger | None = None) -> DataFrame:
@@ -256,22 +273,20 @@ def stream_keyword_slots(lines: DataFrame, base: str, trigger: Trigger | None =
     survives restarts through the checkpoint. After each batch the complete
     count table (one row per keyword of each slot, bounded by the
     vocabulary, not by the log) is reduced to the top keywords and published
-    to ``top/``. Returns the top keywords as last published.
+    as a version of its own, ``top/batch=<id>``. Returns the top keywords as last published.
     """
     valid, _ = S.parse_search_log(lines)
     counts = S.keyword_occurrences(valid).groupBy("month", "slot", "keyword").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    top_path = f"{base}/top"
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         top = best_per_group(batch, ["month", "slot"], "keyword", "occurrences", "total_keywords")
         top.select("month", "slot", "keyword", "occurrences", "total_keywords").write.mode("overwrite").parquet(
-            top_path
+            _batch_folder(base, "top", batch_id)
         )
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), base, "keyword_slots", trigger)
-    return lines.sparkSession.read.parquet(top_path)
+    return _read_published(lines.sparkSession, f"{base}/top")
 
 
 def unit_circle_hit(x: Column, y: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Helpers of the tests: the test tables, as paths and as DuckDB views, and comparisons with SQL.
+"""Helpers of the tests: the test tables, as paths and as DuckDB views, plans, and comparisons with SQL.
 
 The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` table
 sets comes from the ``TEST_DATA_DIR`` environment variable.
@@ -6,6 +6,8 @@ sets comes from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -36,6 +38,14 @@ def duck(dir_name: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def plan_of(df) -> str:
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

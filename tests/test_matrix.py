@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import matrix as M
+from table_helpers import plan_of
 
 A = [[1, 1, -1], [4, 0, 2], [1, 0, 0], [5, 7, -1]]
 B = [[2, -1, 3, 5], [3, -2, 6, 2], [0, 1, -3, 7]]
@@ -84,3 +85,29 @@ def test_entries_at_inside_shape_only(spark):
     assert got == {(0, 2): -1, (3, 1): 7}
     assert M.shape(a).collect()[0].asDict() == {"n_rows": 4, "n_cols": 3}
     assert M.positions(spark, 2, 3).select(F.count("*")).collect()[0][0] == 6
+
+
+def test_blocks_multiply_like_the_whole(spark):
+    rng = np.random.default_rng(3)
+    left, right = rng.integers(-9, 9, size=(11, 7)), rng.integers(-9, 9, size=(7, 10))
+    for block in (1, 3, 4, 512):
+        product = M.multiply(mat(spark, left.tolist()), mat(spark, right.tolist()), block)
+        assert (as_array(product) == left @ right).all()
+    own = mat(spark, left.tolist())
+    assert (as_array(M.multiply(M.transpose(own), own)) == left.T @ left).all()
+    huge = M.multiply(mat(spark, [[2**40, 1]]), mat(spark, [[2**22], [5]]))
+    assert as_array(huge).tolist() == [[2**62 + 5]]
+    empty = M.multiply(mat(spark, [[0, 0]]), mat(spark, [[1], [2]]))
+    assert as_array(empty).tolist() == [[0]]
+
+
+def test_padded_rows_need_no_join_on_positions(spark):
+    rows = spark.createDataFrame([(0, [1, None, 3]), (1, [4]), (2, []), (3, None)], "i bigint, values array<bigint>")
+    m = M.from_rows(rows, "i", "values", pad=True)
+    assert m.complete and as_array(m).tolist() == [[1, 0, 3], [4, 0, 0], [0, 0, 0], [0, 0, 0]]
+    for result in (M.dense(M.scale(m, 2)), M.dense(M.transpose(m)), M.dense_rows(m)):
+        assert "Join" not in plan_of(result)
+    assert {r.i: r["values"] for r in M.dense_rows(m).collect()}[1] == [4, 0, 0]
+    # A row index without a row leaves positions open, which a join fills.
+    gap = M.from_rows(rows.where("i <> 1"), "i", "values", pad=True)
+    assert not gap.complete and as_array(gap).tolist()[1] == [0, 0, 0]

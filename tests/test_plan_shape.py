@@ -4,25 +4,15 @@ is partitioned."""
 
 from __future__ import annotations
 
-import contextlib
-import io
-
 from pyspark.sql import functions as F
 
-from table_helpers import data_dir
+from table_helpers import data_dir, plan_of
 from quarry.operators import listening as L
 from quarry.operators import retail as R
-from quarry.plans import retail
+from quarry.plans import retail, search
 from quarry.sources.tables import read_table
 
 
-def plan_of(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
 def test_year_filter_and_pruning_reach_the_scan(spark):
     plan = plan_of(retail.revenue_for_year(spark, data_dir("sf0.001"), 2025))
     assert "PushedFilters: [IsNotNull(sold_at), GreaterThanOrEqual(sold_at" in plan
@@ -44,3 +34,19 @@ def test_results_do_not_depend_on_input_partitioning(spark):
         sales = R.distinct_sales(receipts.repartition(parts, F.col("store_id")))
         got = R.best_seller_by_category(sales, labels)
         assert sorted(got.collect()) == sorted(R.best_seller_by_category(R.distinct_sales(receipts), labels).collect())
+
+
+def test_counting_stored_sales_needs_no_join(spark, tmp_path):
+    retail.denormalize_sales(spark, data_dir("sf0.001"), str(tmp_path))
+    counts = retail.sales_count_denormalized(spark, str(tmp_path))
+    plan = plan_of(counts)
+    assert "Join" not in plan and "ReadSchema: struct<label:string>" in plan
+    assert sorted(counts.collect()) == sorted(retail.sales_count_by_category(spark, data_dir("sf0.001")).collect())
+
+
+def test_search_log_is_stored_whole(spark, tmp_path):
+    valid = search.read_search_log(spark, data_dir("odd"), str(tmp_path))
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    rejected = lines.where("status = 'quarantine'")
+    assert rejected.where("reason IS NULL OR (line IS NULL AND ts IS NOT NULL)").isEmpty()
+    assert valid.count() + rejected.count() == read_table(spark, data_dir("odd"), "search_log").count()

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import time
 
+from pyspark.sql import functions as F
 
 from quarry.operators import listening as L
 from quarry.operators import retail as R
@@ -98,3 +99,18 @@ def test_search_lines_stream_into_file_sink(spark, tmp_path):
     top = jobs.stream_keyword_slots(spark.readStream.schema(SCHEMAS["search_log"]).parquet(src), base)
     got = {(r.month, r.slot): (r.keyword, r.occurrences, r.total_keywords) for r in top.collect()}
     assert got == {(1, 20): ("a", 1, 2), (2, 21): ("b", 1, 1)}
+
+
+def test_totals_come_from_a_snapshot_and_the_updates_since(spark, tmp_path):
+    src, base = str(tmp_path / "numbers"), str(tmp_path / "job")
+    t0 = time.time() - 1000
+    for i in range(6):
+        arrive(spark, [(f"k{i % 4}", i)], "k string, n long", src, t0 + i)
+    stream = spark.readStream.schema("k string, n long").option("maxFilesPerTrigger", 1).parquet(src)
+    totals = jobs.keyed_totals(stream, ["k"], [F.sum("n").alias("n")], base, "sums", snapshot_every=2)
+    want = [("k0", 4), ("k1", 6), ("k2", 2), ("k3", 3)]
+    assert sorted(tuple(r) for r in totals.collect()) == want
+    # Updates older than the last snapshot are no longer read, so a row added to one has no effect.
+    spark.createDataFrame([("late", 1)], "k string, n long").write.mode("append").parquet(f"{base}/sums/updates/batch=0")
+    assert jobs.read_keyed_totals(spark, base, "sums", ["k"], 2).count() == 4
+    assert spark.read.parquet(f"{base}/sums/snapshots/batch=4").count() == 4
