@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.llm.words import Words, split_words, text_slices
 
 WINDOW = 48
-STEP = 40
+STEP = WINDOW // 2  # so any passage of up to 25 words is whole in one window
 _HIDDEN = 8
 _WORD = 12
 _TRIGRAM = 8
@@ -217,9 +217,11 @@ def train(texts: list[str], labels: list[int], epochs: int = 8, min_docs: int =
         looks = score_windows(params, words)[0] if epoch else random.random(len(windows))
         order = np.lexsort((-looks, doc))
         chosen = order[np.flatnonzero(np.diff(doc[order], prepend=-1))]
-        if epoch < 2:
-            # Early scores say little: more windows of each text take part.
-            chosen = np.concatenate([chosen, random.choice(len(windows), min(len(windows), 2 * len(texts)), replace=False)])
+        # Early scores say little, so more windows of each text take part. Later more of clean texts do: all theirs are clean.
+        early = epoch < 3
+        others = np.arange(len(windows)) if early else np.flatnonzero(toxic[doc] == 0)
+        n_others = min(len(others), (4 if early else 1) * len(texts))
+        chosen = np.concatenate([chosen, random.choice(others, n_others, replace=False)])
         random.shuffle(chosen)
         for batch in np.array_split(chosen, max(1, len(chosen) // 96)):
             part = windows[batch].T
