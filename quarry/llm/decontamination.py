@@ -138,8 +138,9 @@ def leaks_in(
     if not len(hashes):
         return []
     term = _terms_of(index, hashes, slots)
-    # Passages as long as the longest item, each half overlapping the next: halves carry the bounds.
-    half = max(8, int(index.lengths.max() + 1) // 2)
+    # Passages overlap by half, and a half is as long as the longest item: every item is whole in
+    # some passage. Halves carry the bounds.
+    half = max(8, int(index.lengths.max()))
     n_halves = -(-np.diff(words.first) // half)
     doc = np.repeat(np.arange(len(n_halves)), n_halves)
     number = np.arange(len(doc)) - np.repeat(np.cumsum(n_halves) - n_halves, n_halves)
