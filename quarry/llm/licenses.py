@@ -23,70 +23,71 @@ PHRASES = (
     ("general public license", "gpl"),
 )
 
-#: Label; words that name the licence, as a pattern over words in lower case; words any match must hold.
+#: Label; words that name the licence, in full or as its SPDX identifier does, as a pattern over words in
+#: lower case; words any match must hold.
 LICENCES = (
     ("0bsd", r"(zero clause bsd|0bsd|bsd zero clause)", "bsd|0bsd"),
-    ("afl", r"academic free", "academic"),
-    ("agpl", r"(gnu )?affero general public", "affero"),
+    ("afl", r"(academic free|afl)", "academic|afl"),
+    ("agpl", r"(gnu )?(affero general public|agpl(v3)?)", "affero|agpl|agplv3"),
     ("apache", r"apache( software)?", "apache"),
-    ("apsl", r"apple public source", "apple"),
+    ("apsl", r"(apple public source|apsl)", "apple|apsl"),
     ("artistic", r"(the )?artistic", "artistic"),
     ("beerware", r"beer ?ware", "beerware|beer"),
-    ("blueoak", r"blue oak model", "oak"),
+    ("blueoak", r"(blue oak model|blueoak)", "oak|blueoak"),
     ("bsd", r"bsd( [234] clause)?( new| simplified| revised)?", "bsd"),
-    ("bsl", r"boost software", "boost"),
-    ("busl", r"business source", "business"),
+    ("bsl", r"(boost software|bsl)", "boost|bsl"),
+    ("busl", r"(business source|busl)", "business|busl"),
     ("cc-by", r"(creative commons attribution( [0-9] [0-9])?( international| unported)?|cc by)", "commons|cc"),
     ("cc-by-nc", r"(creative commons attribution non ?commercial|cc by nc)", "commons|cc"),
     ("cc-by-nd", r"(creative commons attribution no ?deriv(ative|ative works|s)|cc by nd)", "commons|cc"),
     ("cc-by-sa", r"(creative commons attribution share ?alike|cc by sa)", "commons|cc"),
     ("cc0", r"(creative commons zero|cc0( 1 0)?( universal)?)", "commons|cc0"),
-    ("cddl", r"common development and distribution", "distribution"),
+    ("cddl", r"(common development and distribution|cddl)", "distribution|cddl"),
     ("cecill", r"cecill( [abc])?", "cecill"),
-    ("cpal", r"common public attribution", "attribution"),
-    ("cpl", r"common public", "common"),
+    ("cpal", r"(common public attribution|cpal)", "attribution|cpal"),
+    ("cpl", r"(common public|cpl)", "common|cpl"),
     ("curl", r"curl", "curl"),
-    ("ecl", r"educational community", "educational"),
-    ("efl", r"eiffel forum", "eiffel"),
+    ("ecl", r"(educational community|ecl)", "educational|ecl"),
+    ("efl", r"(eiffel forum|efl)", "eiffel|efl"),
     ("elastic", r"elastic", "elastic"),
-    ("epl", r"eclipse public", "eclipse"),
+    ("epl", r"(eclipse public|epl)", "eclipse|epl"),
     ("eupl", r"(european union public|eupl)", "european|eupl"),
-    ("fdl", r"(gnu )?free documentation", "documentation"),
-    ("gpl", r"(gnu )?(general public|gpl)", "general|gpl"),
-    ("hpnd", r"historical permission notice and disclaimer", "historical"),
+    ("fdl", r"(gnu )?(free documentation|g?fdl)", "documentation|gfdl|fdl"),
+    ("gpl", r"(gnu )?(general public|gpl(v[23])?)", "general|gpl|gplv2|gplv3"),
+    ("hpnd", r"(historical permission notice and disclaimer|hpnd)", "historical|hpnd"),
     ("icu", r"icu", "icu"),
-    ("ipl", r"ibm public", "ibm"),
+    ("ipl", r"(ibm public|ipl)", "ibm|ipl"),
     ("isc", r"isc", "isc"),
-    ("lgpl", r"(gnu )?(lesser|library) general public", "lesser|library"),
-    ("lppl", r"latex project public", "latex"),
-    ("lucent", r"lucent public", "lucent"),
+    ("lgpl", r"(gnu )?((lesser|library) general public|lgpl(v[23])?)", "lesser|library|lgpl|lgplv2|lgplv3"),
+    ("lppl", r"(latex project public|lppl)", "latex|lppl"),
+    ("lucent", r"(lucent public|lpl)", "lucent|lpl"),
+    ("mit-0", r"mit (no attribution|0)", "mit"),  # before mit, which also takes the 0 as a version
     ("mit", r"(mit|expat|mit x11)", "mit|expat"),
-    ("mit-0", r"mit no attribution", "mit"),
-    ("mpl", r"mozilla public", "mozilla"),
-    ("ms-pl", r"microsoft public", "microsoft"),
-    ("ms-rl", r"microsoft reciprocal", "microsoft"),
-    ("mulan", r"mulan (psl|permissive software)", "mulan"),
+    ("mpl", r"(mozilla public|mpl)", "mozilla|mpl"),
+    ("ms-pl", r"(microsoft public|ms pl)", "microsoft|ms"),
+    ("ms-rl", r"(microsoft reciprocal|ms rl)", "microsoft|ms"),
+    ("mulan", r"(mulan (psl|permissive software)|mulanpsl|mulanpubl)", "mulan|mulanpsl|mulanpubl"),
     ("ncsa", r"(university of illinois ncsa|ncsa)( open source)?", "ncsa"),
-    ("odbl", r"open (data commons open )?database", "database"),
-    ("odc-by", r"open data commons attribution", "commons"),
-    ("ofl", r"(sil )?open font", "font"),
+    ("odbl", r"(open (data commons open )?database|odbl)", "database|odbl"),
+    ("odc-by", r"(open data commons attribution|odc by)", "commons|odc"),
+    ("ofl", r"((sil )?open font|(sil )?ofl)", "font|ofl"),
     ("openssl", r"openssl", "openssl"),
-    ("osl", r"open software", "software"),
+    ("osl", r"(open software|osl)", "software|osl"),
     ("php", r"php", "php"),
     ("postgresql", r"postgresql", "postgresql"),
-    ("psf", r"python software foundation", "python"),
-    ("qpl", r"q public", "q"),
+    ("psf", r"(python software foundation|psf)", "python|psf"),
+    ("qpl", r"(q public|qpl)", "q|qpl"),
     ("ruby", r"ruby", "ruby"),
     ("sleepycat", r"sleepycat", "sleepycat"),
-    ("sspl", r"server side public", "server"),
-    ("unlicense", r"the unlicense", "unlicense"),
-    ("upl", r"universal permissive", "universal"),
+    ("sspl", r"(server side public|sspl)", "server|sspl"),
+    ("unlicense", r"(the )?unlicense", "unlicense"),
+    ("upl", r"(universal permissive|upl)", "universal|upl"),
     ("vim", r"vim", "vim"),
     ("w3c", r"w3c( software)?( notice and)?", "w3c"),
     ("wtfpl", r"(do what the fuck you want to public|wtfpl)", "wtfpl|fuck"),
     ("x11", r"x11", "x11"),
     ("zlib", r"zlib( libpng)?", "zlib"),
-    ("zpl", r"zope public", "zope"),
+    ("zpl", r"(zope public|zpl)", "zope|zpl"),
 )
 
 #: How a licence is declared: pattern around its name, word it needs, priority, how sure it is.
@@ -109,6 +110,7 @@ WORDINGS = (
     ("apache", r"unless required by applicable law or agreed to in writing software distributed under the license", "applicable", 60, 1.0),
     ("zlib", r"this software is provided as is without any express or implied warranty in no event will the authors", "warranty", 55, 0.8),
     ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered", 60, 1.0),
+    ("psf", r"spdx licen[cs]e identifier python 2 0( 1)?", "spdx", 50, 1.0),
     ("public-domain", r"(released|placed|dedicated) (in|into|to) the public domain", "domain", 30, 0.8),
     ("proprietary", r"all rights reserved", "reserved", 10, 0.4),
 )
