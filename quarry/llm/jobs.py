@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import credentials, decontamination, languages, licenses, mixing, nearest, repeats, similarity, tokens, toxicity
+from quarry.llm import (
+    credentials, decontamination, infill, languages, licenses, mixing, nearest, repeats, similarity, tokens, toxicity, whitening,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +96,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     mixed = mixing.mix_sources(_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four main components of every vector, scaled to unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its parts' lengths, its digest and that of the text restored."""
+    made = infill.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
