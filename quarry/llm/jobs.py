@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    credentials, decontamination, infill, languages, licenses, mixing, nearest, repeats, similarity, tokens, toxicity, whitening,
+    credentials, decontamination, infill, languages, licenses, likelihood, mixing, nearest, repeats, similarity, tokens,
+    toxicity, whitening,
 )
 
 
@@ -103,6 +104,16 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return whitening.whiten(_table(spark, data_dir, "embeddings"))
 
 
+def text_likelihood(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """The log10 probability of every document, learned from nine tenths of them."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        vocabulary = file.read()
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = likelihood.score_texts(_table(spark, data_dir, "documents"), ~unseen, vocabulary)
+    return scored.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as a fill-in-the-middle example: its parts' lengths, its digest and that of the text restored."""
     made = infill.fill_in_middle(_table(spark, data_dir, "documents"))
