@@ -54,6 +54,30 @@ def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "ro
     return positioned.withColumn(name, F.col("_row_pos") - 1).drop("_row_pos")
 
 
+def with_previous(
+    df: DataFrame, order: Sequence[Column | str], columns: Sequence[str], name: str = "previous", block_bits: int = 17
+) -> DataFrame:
+    """Add ``name``: the ``columns`` of the row before each row in ``order``, null for the first row of all.
+
+    The sorted rows are written once below the checkpoint folder and compared in
+    blocks of at most 2^``block_bits`` rows, so a group of any size spreads over
+    many tasks. Only the last row of each block travels to the next one.
+    """
+    rows = materialize(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "neighbours")
+    rows = rows.withColumn("_block", F.shiftright("_at", block_bits))
+    taken = F.struct(*columns)
+    # One row per block, so one task can put them in order.
+    lasts = rows.groupBy("_block").agg(F.max_by(taken, "_at").alias("_edge"))
+    edges = lasts.select("_block", F.lag("_edge").over(Window.orderBy("_block")).alias("_edge"))
+    inside = F.lag(taken).over(Window.partitionBy("_block").orderBy("_at"))
+    return (
+        rows.withColumn(name, inside)
+        .join(edges, "_block")
+        .withColumn(name, F.coalesce(name, "_edge"))
+        .drop("_at", "_block", "_edge")
+    )
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.ranking import with_position, with_row_index
+from quarry.functions.ranking import with_position, with_previous, with_row_index
 from quarry.operators.graph import connected_components
 
 STOLEN = "vole"  # registry status of a vehicle reported stolen
@@ -86,26 +86,20 @@ def vehicle_journeys(trace: DataFrame) -> DataFrame:
     )
 
 
-def series_order_audit(df: DataFrame, series: str, order: list[str], value: str) -> DataFrame:
+def series_order_audit(df: DataFrame, series: str, order: list[str], value: str, block_bits: int = 17) -> DataFrame:
     """Per series: rows, and whether ``value`` strictly rises (or falls) along ``order``.
 
-    Equal neighbours fail both checks; a series of one row passes both.
-    Instead of a window per series, which would put a very long series into
-    one task, every row gets a global index from a range-partitioned sort and
-    is joined to its predecessor by index: a uniform equi-join, then a
-    partially aggregated ``groupBy``.
+    Equal neighbours fail both checks; a series of one row passes both. Neighbours
+    are compared in blocks of 2^``block_bits`` sorted rows, so a very long series is
+    shared by many tasks.
     """
-    cols = list(dict.fromkeys([series, *order, value]))
-    rows = with_row_index(df.select(*cols), [series, *order], "_idx").select(
-        "_idx", F.col(series).alias("_s"), F.col(value).alias("_v")
-    )
-    prev = rows.select((F.col("_idx") + 1).alias("_idx"), F.col("_s").alias("_ps"), F.col("_v").alias("_pv"))
-    pairs = rows.join(prev, "_idx", "left")
-    same = F.col("_ps").isNotNull() & (F.col("_ps") == F.col("_s"))
+    rows = df.select(F.col(series).alias("_s"), F.col(value).alias("_v"), F.struct(*order).alias("_order"))
+    pairs = with_previous(rows, ["_s", "_order"], ["_s", "_v"], "_last", block_bits)
+    same = F.coalesce(F.col("_last._s") == F.col("_s"), F.lit(False))
     return pairs.groupBy(F.col("_s").alias(series)).agg(
         F.count(F.lit(1)).alias("n"),
-        F.bool_and(~same | (F.col("_v") > F.col("_pv"))).alias("ascending"),
-        F.bool_and(~same | (F.col("_v") < F.col("_pv"))).alias("descending"),
+        F.bool_and(~same | (F.col("_v") > F.col("_last._v"))).alias("ascending"),
+        F.bool_and(~same | (F.col("_v") < F.col("_last._v"))).alias("descending"),
     )
 
 
@@ -117,17 +111,19 @@ def arrival_order_audit(sightings: DataFrame) -> DataFrame:
     return series_order_audit(sightings, "plate", ["received_at", "ts_ms", "x", "y"], "ts_ms")
 
 
-def cloned_plates(sightings: DataFrame, max_speed: int = 200) -> DataFrame:
+def cloned_plates(sightings: DataFrame, max_speed: int = 200, block_bits: int = 17) -> DataFrame:
     """Per plate, its distinct sightings and the trips between them faster than ``max_speed`` km/h.
 
     Plates are compared in upper case. Distance and time are compared as squares
-    of whole numbers, so a trip at exactly ``max_speed`` is never too fast.
+    of whole numbers, so a trip at exactly ``max_speed`` is never too fast. Trips
+    are found in blocks of 2^``block_bits`` sorted sightings, whatever their plates.
     """
     seen = sightings.select(F.upper("plate").alias("plate"), "ts_ms", "x", "y").distinct()
-    trips = Window.partitionBy("plate").orderBy("ts_ms", "x", "y")
+    columns = ["plate", "ts_ms", "x", "y"]
+    seen = with_previous(seen, columns, columns, "last", block_bits)
 
     def squared_step(column: str) -> Column:
-        step = (F.col(column) - F.lag(column).over(trips)).cast("decimal(18,0)")
+        step = (F.col(column) - F.col(f"last.{column}")).cast("decimal(18,0)")
         return step * step
 
     km, ms = squared_step("x") + squared_step("y"), squared_step("ts_ms")
@@ -136,7 +132,8 @@ def cloned_plates(sightings: DataFrame, max_speed: int = 200) -> DataFrame:
     too_fast = km.cast("decimal(24,0)") * F.lit(ms_per_hour**2).cast("decimal(14,0)") > ms.cast("decimal(28,0)") * F.lit(
         max_speed**2
     ).cast("decimal(10,0)")
-    return seen.withColumn("too_fast", too_fast).groupBy("plate").agg(
+    trip = F.col("last.plate") == F.col("plate")
+    return seen.withColumn("too_fast", trip & too_fast).groupBy("plate").agg(
         F.count(F.lit(1)).alias("sightings"), F.count_if("too_fast").alias("too_fast")
     )
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import materialize, scratch_path, session_setting, unique_name
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
@@ -43,38 +41,42 @@ class IterationLimitReached(RuntimeError):
 def transitive_closure(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """All distinct pairs (src, dst) linked by a path of one or more edges.
 
-    Semi-naive path doubling. After round k the known pairs R hold every
-    pair at distance at most 2^k and the frontier D the pairs first found in
-    round k. Every pair at distance up to 2^(k+1) joins two known pairs, and
-    at least one of them is in D (otherwise it was known already), so round
-    k+1 only joins D with R on both sides, removes known pairs and stops when
-    nothing is new: about log2 of the longest shortest path rounds, instead
-    of one round per edge of that path.
-
-    Each round's new pairs are written below the session's checkpoint folder
-    and read back, which cuts the lineage and survives lost executors; R is
-    the union of those rounds. Raises ``IterationLimitReached`` rather than
-    return a partial answer.
+    Every pair is kept with the length of its shortest path. Once all lengths up
+    to n are known, each longer one up to 2n is a path of exactly n followed by a
+    known one, so a round joins only the pairs at n with the known pairs. A long
+    chain or a large cycle takes as many rounds as its length has binary digits,
+    and finds each of its pairs once.
+
+    Pairs are stored below the session's checkpoint folder in buckets by source.
+    Both uses of the known pairs in a round, extending paths and leaving out what
+    is known, read the buckets as they lie. Raises ``IterationLimitReached``
+    rather than return a partial answer.
     """
-    base = materialize(
-        edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
-        "closure-edges",
-    )
-    rounds = [base]
-    frontier = base
-    for _ in range(max_iterations):
-        known = reduce(DataFrame.unionByName, rounds)
-        after = frontier.alias("d").join(known.alias("r"), F.col("d.dst") == F.col("r.src")).select(
-            F.col("d.src").alias("src"), F.col("r.dst").alias("dst")
-        )
-        before = known.alias("r").join(frontier.alias("d"), F.col("r.dst") == F.col("d.src")).select(
-            F.col("r.src").alias("src"), F.col("d.dst").alias("dst")
-        )
-        new = materialize(after.unionByName(before).distinct().join(known, ["src", "dst"], "left_anti"), "closure-round")
-        if new.isEmpty():
-            return known
-        rounds.append(new)
-        frontier = new
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table, path = unique_name("closure"), scratch_path(spark, "closure")
+
+    def store(pairs: DataFrame) -> DataFrame:
+        # Rows that lie in buckets by source are also together by source and destination.
+        with session_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+            pairs.write.mode("append").option("path", path).bucketBy(buckets, "src").saveAsTable(table)
+        return spark.table(table)
+
+    ends = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    known = store(ends.distinct().repartition(buckets, "src").withColumn("length", F.lit(1).cast("bigint")))
+    try:
+        for number in range(max_iterations):
+            farthest = known.where(F.col("length") == 1 << number)
+            if farthest.isEmpty():
+                return spark.read.schema(known.schema).parquet(path).select("src", "dst")
+            ahead = known.select(F.col("src").alias("dst"), F.col("dst").alias("_to"), F.col("length").alias("_more"))
+            longer = farthest.join(ahead, "dst").select(
+                "src", F.col("_to").alias("dst"), (F.col("length") + F.col("_more")).alias("length")
+            )
+            shortest = longer.repartition(buckets, "src").groupBy("src", "dst").agg(F.min("length").alias("length"))
+            known = store(shortest.join(known, ["src", "dst"], "left_anti"))
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # the catalog entry only; the files are what the result reads
     raise IterationLimitReached(f"transitive closure did not converge in {max_iterations} rounds")
 
 

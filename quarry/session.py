@@ -62,6 +62,16 @@ def materialize(df, label: str):
 
 
 @contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Run a block with one session setting changed, then restore it."""
+    old = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def shuffle_partitions(spark: SparkSession, n: int):
     """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
 
@@ -70,10 +80,4 @@ def shuffle_partitions(spark: SparkSession, n: int):
     (rather than the session default) keeps every micro-batch from running
     one task per empty state partition.
     """
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(n))

@@ -126,6 +126,32 @@ def test_series_audit_on_any_table(spark):
     assert got == {"s": (3, True, False), "t": (3, False, False)}
 
 
+def test_one_long_series_is_compared_in_blocks(spark):
+    values = [("s", i, i * 2) for i in range(200)] + [("t", i, -i) for i in range(50)] + [("u", i, i if i != 31 else 30) for i in range(60)]
+    df = spark.createDataFrame(values, "series string, pos int, v int").repartition(5)
+    for bits in (0, 3, 17):
+        got = {r.series: tuple(r)[1:] for r in V.series_order_audit(df, "series", ["pos"], "v", bits).collect()}
+        assert got == {"s": (200, True, False), "t": (50, False, True), "u": (60, False, False)}
+    plan = V.series_order_audit(df, "series", ["pos"], "v")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # with one row per block, not with the series again
+
+
+def test_trips_of_one_plate_are_found_in_blocks(spark):
+    hour = 3_600_000
+    points = [(i * hour, "ab" if i % 2 else "AB", i * (200 if i % 10 else 201), 0, AT) for i in range(1, 60)]
+    sightings = spark.createDataFrame([*points, points[0], (0, "CD", 5, 5, AT)], SCHEMAS["sightings"])
+    want = {"AB": (59, sum(abs(b[2] - a[2]) > 200 for a, b in zip(points, points[1:], strict=False))), "CD": (1, 0)}
+    for bits in (2, 17):
+        assert {r.plate: tuple(r)[1:] for r in V.cloned_plates(sightings, block_bits=bits).collect()} == want
+
+
+def test_closure_of_a_large_cycle_takes_few_rounds(spark):
+    n = 60
+    cycle = spark.createDataFrame([(i, (i + 1) % n) for i in range(n)], "src int, dst int")
+    pairs = G.transitive_closure(cycle, max_iterations=7)
+    assert pairs.count() == pairs.distinct().count() == n * n
+
+
 def test_connected_components_match_search(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f")]
     vertices = spark.createDataFrame([(v,) for v in "abcdefg"], "vertex string")
