@@ -9,11 +9,14 @@ touched by a very large number of mutations is still combined partially.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import materialize
+
 CELL_KEY = ("row_key", "family", "qualifier")
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 
@@ -90,6 +93,43 @@ def scan_cells(cells: DataFrame, family: str, start: str, stop: str) -> DataFram
     )
 
 
+def store_cells(cells: DataFrame, path: str, files: int | None = None) -> DataFrame:
+    """Write cells to ``path``, a folder per family, sorted by row key; return what each file holds.
+
+    The result has one row per file: ``family, file, first_key, last_key``. A row
+    range lies in few files, which ``read_cell_range`` finds there. ``files`` sets
+    the number of parts that the sorted cells are cut into; by default their size decides.
+    """
+    keys = ["family", "row_key"]
+    ordered = cells.repartitionByRange(files, *keys) if files else cells.repartitionByRange(*keys)
+    ordered.select(*CELL_COLUMNS).sortWithinPartitions(*keys, "qualifier").write.partitionBy("family").parquet(path)
+    stored = read_stored_cells(cells.sparkSession, path)
+    return stored.groupBy("family", F.col("_metadata.file_path").alias("file")).agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key")
+    )
+
+
+_CELL_SCHEMA = ", ".join(f"{column} string" for column in CELL_COLUMNS)
+
+
+def read_stored_cells(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
+    """Cells that ``store_cells`` wrote to ``path``, or those in some of its files."""
+    reader = spark.read.schema(_CELL_SCHEMA).option("basePath", path)
+    return reader.parquet(*([path] if files is None else files)).select(*CELL_COLUMNS, "_metadata")
+
+
+def read_cell_range(files: DataFrame, path: str, family: str, start: str, stop: str) -> DataFrame:
+    """``scan_cells`` over stored cells, opening only files that hold the family and touch the range."""
+    spark = files.sparkSession
+    touched = files.where(
+        (F.col("family") == family) & (F.col("last_key") >= start) & (F.col("first_key") < stop)
+    ).select("file")
+    names = [unquote(row["file"]) for row in touched.collect()]
+    if not names:
+        return spark.createDataFrame([], _CELL_SCHEMA)
+    return scan_cells(read_stored_cells(spark, path, names).drop("_metadata"), family, start, stop)
+
+
 def copy_cells(source: DataFrame, target: DataFrame | None) -> DataFrame:
     """Target after copying every source cell: source values win on shared keys.
 
@@ -104,7 +144,24 @@ def copy_cells(source: DataFrame, target: DataFrame | None) -> DataFrame:
 PUT, DELETE, APPEND, INCREMENT = "put", "delete", "append", "increment"
 
 
-def apply_cell_changes(cells: DataFrame, mutations: DataFrame) -> DataFrame:
+def _join_appends(appends: DataFrame, piece_bits: int) -> DataFrame:
+    """Per cell, its appended texts joined in ``seq`` order, as ``appended``.
+
+    Sorted appends are joined in pieces of at most 2^``piece_bits`` first, whatever
+    their cells, so that one cell's many appends are shared by many tasks.
+    """
+    order = [*CELL_KEY, "seq", "value"]
+    rows = materialize(appends.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "appends")
+
+    def joined(place: str) -> Column:
+        texts = F.array_sort(F.collect_list(F.struct(place, "value")))
+        return F.array_join(F.transform(texts, lambda text: text["value"]), "")
+
+    pieces = rows.groupBy(*CELL_KEY, F.shiftright("_at", piece_bits).alias("_piece")).agg(joined("_at").alias("value"))
+    return pieces.groupBy(*CELL_KEY).agg(joined("_piece").alias("appended"))
+
+
+def apply_cell_changes(cells: DataFrame, mutations: DataFrame, piece_bits: int = 14) -> DataFrame:
     """Apply a mutation log to a cell table, in ``seq`` order.
 
     ``mutations`` has (seq, op, row_key, family, qualifier, value); ``seq``
@@ -115,6 +172,7 @@ def apply_cell_changes(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     an absent cell starts from ``""`` or 0. Appends and increments apply on
     top of the last put or delete before them. Mixing appends and increments
     on one cell after its last reset fails the job. Other operations fail it.
+    Appends are joined in pieces of at most 2^``piece_bits`` before they meet.
     """
     op = F.col("op")
     muts = mutations.withColumn(
@@ -158,22 +216,21 @@ def apply_cell_changes(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     after = deltas.join(last.select(*CELL_KEY, "reset_seq"), list(CELL_KEY), "left").where(
         F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq"))
     )
-    folded = after.groupBy(*CELL_KEY).agg(
-        F.count_if(F.col("op") == APPEND).alias("n_app"),
-        F.count_if(F.col("op") == INCREMENT).alias("n_inc"),
-        F.sum(F.when(F.col("op") == INCREMENT, F.col("value").cast("bigint"))).alias("inc"),
-        F.array_sort(F.collect_list(F.when(F.col("op") == APPEND, F.struct("seq", "value")))).alias("apps"),
-    )
-    joined = last.join(folded, list(CELL_KEY), "full_outer")
+    after = materialize(after, "cell-deltas")
+    added = after.where(op == INCREMENT).groupBy(*CELL_KEY).agg(F.sum(F.col("value").cast("bigint")).alias("inc"))
+    appended = _join_appends(after.where(op == APPEND).select(*CELL_KEY, "seq", "value"), piece_bits)
+    # Every cell of a delta has a row in one of the two, and every reset one in the last.
+    joined = last.join(added.join(appended, list(CELL_KEY), "full_outer"), list(CELL_KEY), "full_outer")
     start = F.when(F.col("r.op") == PUT, F.col("r.value"))
-    appended = F.concat(F.coalesce(start, F.lit("")), F.array_join(F.transform("apps", lambda a: a["value"]), ""))
+    appended_to = F.concat(F.coalesce(start, F.lit("")), "appended")
     incremented = (F.coalesce(start.cast("bigint"), F.lit(0).cast("bigint")) + F.col("inc")).cast("string")
-    n_app = F.coalesce(F.col("n_app"), F.lit(0))
-    n_inc = F.coalesce(F.col("n_inc"), F.lit(0))
     value = (
-        F.when((n_app > 0) & (n_inc > 0), F.raise_error(F.lit("append and increment mixed on one cell")))
-        .when(n_app > 0, appended)
-        .when(n_inc > 0, incremented)
+        F.when(
+            F.col("appended").isNotNull() & F.col("inc").isNotNull(),
+            F.raise_error(F.lit("append and increment mixed on one cell")),
+        )
+        .when(F.col("appended").isNotNull(), appended_to)
+        .when(F.col("inc").isNotNull(), incremented)
         .otherwise(start)
     )
     return joined.select(*CELL_KEY, value.alias("value")).where(F.col("value").isNotNull())

@@ -7,13 +7,15 @@ affinities in family ``genres``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import cells as C
 from quarry.plans.listening import CURRENT_MEMBERS_SQL, current_members
 from quarry.plans.outputs import output_path, write_parquet
-from quarry.session import unique_name
+from quarry.session import checkpoint_root, scratch_path, unique_name
 from quarry.sources import sinks
 from quarry.sources.tables import read_table
 
@@ -79,9 +81,33 @@ def cells_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles_from_cells(records_to_cells(spark, data_dir))
 
 
+def stored_member_cells(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """The folder of the stored cells of current profiles, and what each of its files holds.
+
+    The store is written once for each state of the member files. Its list of
+    files is written last, below the checkpoint folder, under a name made of
+    those files' paths, sizes and times; later calls find it there.
+    """
+    source = read_table(spark, data_dir, "members").select("_metadata.*")
+    state = source.select(F.xxhash64("file_path", "file_size", "file_modification_time").alias("id")).distinct()
+    name = state.agg(F.bit_xor("id"), F.count("*")).first()
+    index = f"{checkpoint_root(spark)}/quarry/member-cells-{name[0]}-{name[1]}"
+    schema = "family string, file string, first_key string, last_key string, folder string"
+    try:
+        files = spark.read.schema(schema).parquet(index)
+    except AnalysisException:  # not stored yet
+        folder = scratch_path(spark, "member-cells")
+        files = C.store_cells(member_cells(spark, data_dir), folder).withColumn("folder", F.lit(folder))
+        files.coalesce(1).write.mode("ignore").parquet(index)
+        files = spark.read.schema(schema).parquet(index)
+    first = files.first()
+    return first["folder"] if first else index, files
+
+
 def lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored member records of every user who has a favourite."""
-    cells = records_to_cells(spark, data_dir)
+    folder, _ = stored_member_cells(spark, data_dir)
+    cells = C.read_stored_cells(spark, folder).drop("_metadata")
     keys = read_table(spark, data_dir, "favorites").select("user_id")
     return profiles_from_cells(C.lookup_rows(cells, keys, "user_id"))
 
@@ -90,7 +116,8 @@ def scan_cells(
     spark: SparkSession, data_dir: str, family: str = GENRES, start: str = "user1", stop: str = "user2"
 ) -> DataFrame:
     """Cells of one family over a half-open range of row keys of the stored cell table."""
-    return C.scan_cells(records_to_cells(spark, data_dir), family, start, stop)
+    folder, files = stored_member_cells(spark, data_dir)
+    return C.read_cell_range(files, folder, family, start, stop)
 
 
 SCAN_CELLS_SQL = f"""

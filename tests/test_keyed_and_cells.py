@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import cells as C
 from quarry.operators import keyed as K
+from quarry.plans import members as members_jobs
 from quarry.sources.tables import SCHEMAS
 
 D = dt.datetime
@@ -106,6 +107,42 @@ def test_scan_and_copy_cells(spark):
     assert ("user1", "g", "a", "1") in got and ("x", "f", "q", "keep") in got and len(got) == 5
 
 
+def test_range_scans_open_few_files_of_a_stored_table(spark, tmp_path):
+    keys = [f"user {i:03}" for i in range(200)]
+    cells = spark.createDataFrame(
+        [(key, family, "q", key) for key in keys for family in ("a b", "c")], "row_key string, family string, qualifier string, value string"
+    ).repartition(3)
+    path = str(tmp_path / "cells")
+    files = C.store_cells(cells, path, files=10)
+    found = C.read_cell_range(files, path, "a b", "user 020", "user 030")
+    assert sorted(r.row_key for r in found.collect()) == keys[20:30]
+    assert len(found.inputFiles()) <= 3 < len(C.read_stored_cells(spark, path).inputFiles())
+    assert C.read_cell_range(files, path, "a b", "x", "y").count() == 0
+    assert sorted(C.read_stored_cells(spark, path).drop("_metadata").collect()) == sorted(cells.collect())
+
+
+def test_cells_are_stored_once_for_each_state_of_the_members(spark, tmp_path):
+    def profiles(*users):  # made up for the test
+        return members(spark, [(i, u, "upsert", "m@x", 1990, {"rock": 1}, D(2024, 1, 1)) for i, u in enumerate(users)])
+
+    profiles("user1", "user10", "user2").write.parquet(f"{tmp_path}/members.parquet")
+    folder, _ = members_jobs.stored_member_cells(spark, str(tmp_path))
+    assert sorted(r.row_key for r in members_jobs.scan_cells(spark, str(tmp_path)).collect()) == ["user1", "user10"]
+    assert members_jobs.stored_member_cells(spark, str(tmp_path))[0] == folder
+    profiles("user11").write.mode("append").parquet(f"{tmp_path}/members.parquet")
+    assert members_jobs.scan_cells(spark, str(tmp_path)).count() == 3
+    assert members_jobs.stored_member_cells(spark, str(tmp_path))[0] != folder
+
+
+def test_many_appends_to_one_cell_are_joined_in_pieces(spark):
+    schema = "row_key string, family string, qualifier string, value string"
+    cells = spark.createDataFrame([("r", "f", "q", "start"), ("s", "f", "q", "7")], schema)
+    log = spark.range(3000).selectExpr("int(id) seq", "'append' op", "'r' row_key", "'f' family", "'q' qualifier", "id || ',' value")
+    log = log.repartition(7).unionByName(spark.createDataFrame([(1, "increment", "s", "f", "q", "5")], "seq int, op string, " + schema))
+    got = {r.row_key: r.value for r in C.apply_cell_changes(cells, log, piece_bits=5).collect()}
+    assert got == {"r": "start" + "".join(f"{i}," for i in range(3000)), "s": "12"}
+
+
 def replay(cells, mutations):
     """Apply mutations one by one in seq order, as a single-machine store would."""
     store = {(r, f, q): v for r, f, q, v in cells}
