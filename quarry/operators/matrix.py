@@ -2,7 +2,8 @@
 
 A ``Matrix`` pairs its entry table, one row per position, with its shape.
 Entries that are not stored count as 0. A matrix that stores every position is
-``complete``, and so are its transpose, multiples and sums; only for others do
+``complete``, and so are its transpose, multiples and sums; a matrix made of padded
+rows also keeps those rows, for results that need whole rows. Only for others do
 dense results join generated positions (``spark.range`` split into i and j, never
 a cross join) with the stored entries. The shape is the only value that reaches
 the driver.
@@ -28,6 +29,7 @@ class Matrix:
     n_rows: int
     n_cols: int
     complete: bool = False
+    rows: DataFrame | None = None  # (i, values) with every value of every row
 
     @property
     def spark(self):
@@ -56,7 +58,9 @@ def from_rows(
     entries = rows.select(F.col(index_col).cast("bigint").alias("i"), F.posexplode(values).alias("j", "v")).select(
         "i", F.col("j").cast("bigint"), "v"
     )
-    return Matrix(entries, height, width, complete=pad and shape["n"] == height)
+    complete = pad and shape["n"] == height
+    whole = rows.select(F.col(index_col).cast("bigint").alias("i"), values.alias("values")) if complete else None
+    return Matrix(entries, height, width, complete, whole)
 
 
 def from_entries(entries: DataFrame) -> Matrix:
@@ -72,6 +76,12 @@ def shape(m: Matrix) -> DataFrame:
     return m.spark.createDataFrame([(m.n_rows, m.n_cols)], "n_rows bigint, n_cols bigint")
 
 
+def shape_of_rows(rows: DataFrame, values_col: str) -> DataFrame:
+    """(n_rows, n_cols) of the matrix whose rows are arrays, in one pass and before any numbering."""
+    width = F.coalesce(F.max(F.size(values_col)), F.lit(0)).cast("bigint")
+    return rows.agg(F.count(F.lit(1)).alias("n_rows"), width.alias("n_cols"))
+
+
 def positions(spark, n_rows: int, n_cols: int) -> DataFrame:
     """Every (i, j) of a shape, generated in parallel from one id range."""
     if n_rows <= 0 or n_cols <= 0:
@@ -194,6 +204,8 @@ def multiply(a: Matrix, b: Matrix, block: int = 512) -> Matrix:
 
 def dense_rows(m: Matrix) -> DataFrame:
     """(i, values): every row as a zero-padded array of length n_cols, rows without entries included."""
+    if m.rows is not None:
+        return m.rows
     if m.complete:
         in_order = F.array_sort(F.collect_list(F.struct("j", "v")))
         return m.entries.groupBy("i").agg(F.transform(in_order, lambda e: e["v"]).alias("values"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.partitioning import spread
 from quarry.functions.text import letters, split_words
@@ -64,14 +65,20 @@ def word_documents(
     ).where(F.col("word") != "")
 
 
-def inverted_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def inverted_index(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None, id_range: int = 1 << 17
+) -> DataFrame:
     """For every token, the ascending distinct ids of the documents containing it.
 
     Tokens are made distinct inside each document before the shuffle, so a
-    document contributes one row per word however often it repeats.
+    document contributes one row per word however often it repeats. Whole-number
+    ids are gathered per range of ``id_range`` ids and the ranges then joined, so
+    a word found everywhere is sorted by many tasks.
     """
-    pairs = word_documents(docs, id_col, text_col)
-    return pairs.groupBy("word").agg(
-        F.array_sort(F.collect_list(id_col)).alias(f"{id_col}s"),
-        F.count(F.lit(1)).alias("n_docs"),
-    )
+    pairs = word_documents(docs, id_col, text_col, partitions)
+    whole = isinstance(pairs.schema[id_col].dataType, T.IntegralType)
+    part = F.floor(F.col(id_col) / id_range) if whole else F.lit(0)
+    lists = pairs.groupBy("word", part.alias("_part")).agg(F.array_sort(F.collect_list(id_col)).alias("_ids"))
+    in_order = F.array_sort(F.collect_list(F.struct("_part", "_ids")))
+    ids = F.flatten(F.transform(in_order, lambda one: one["_ids"]))
+    return lists.groupBy("word").agg(ids.alias(f"{id_col}s"), F.sum(F.size("_ids")).alias("n_docs"))

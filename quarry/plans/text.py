@@ -14,15 +14,17 @@ from quarry.functions.text import tokens
 from quarry.sources.text import read_text_tree
 
 
-def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def word_count(
+    spark: SparkSession, data_dir: str, out: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Occurrences of every word of the corpus, written as ``word<TAB>count`` lines.
 
     Earlier output at the path is replaced. Returns the lines read back and
     split again into (word, count); a word never holds a tab, so the split is
-    exact.
+    exact. ``partitions`` spreads the texts over so many tasks first.
     """
     path = output_path(spark, "word_count", out)
-    counts = X.word_count(read_table(spark, data_dir, "documents"))
+    counts = X.word_count(read_table(spark, data_dir, "documents"), partitions=partitions)
     sinks.write_delimited_text(counts, path, "word", "count", "\t")
     lines = sinks.read_back_lines(spark, path)
     parts = F.split(F.col("line"), "\t", -1)
@@ -48,12 +50,12 @@ SELECT CAST(COALESCE(SUM(length(replace(text, ' ', ''))), 0) AS BIGINT) AS lette
 """
 
 
-def aggregate_text_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregate_text_tree(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Word counts kept apart per (lang, source) folder of the corpus."""
     docs = read_table(spark, data_dir, "documents").where(
         F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("source").isNotNull()
     )
-    return X.keyed_word_count(docs, ["lang", "source"])
+    return X.keyed_word_count(docs, ["lang", "source"], partitions=partitions)
 
 
 AGGREGATE_TEXT_TREE_SQL = f"""
@@ -62,9 +64,9 @@ WHERE lang IS NOT NULL AND source IS NOT NULL GROUP BY ALL
 """
 
 
-def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverted_index(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """For every word, the ascending ids of the documents containing it."""
-    return X.inverted_index(read_table(spark, data_dir, "documents"))
+    return X.inverted_index(read_table(spark, data_dir, "documents"), partitions=partitions)
 
 
 INVERTED_INDEX_SQL = f"""

@@ -104,15 +104,25 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
     """Put ``df`` in place of ``table``, which need not exist yet.
 
     The new rows are written first, to ``path`` or a new folder, so a failure
-    leaves the stored table as it was, and ``df`` may read that table.
+    leaves the stored table as it was, and ``df`` may read that table. A table
+    with the same columns is then pointed at the new folder in one step: readers
+    find the old rows or the new ones, never none. Other columns make a new table.
     """
     spark = df.sparkSession
     location = path or scratch_path(spark, "table")
     df.write.parquet(location)
+    if spark.catalog.tableExists(table) and _columns(spark.table(table)) == _columns(df):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in df.schema]
+
+
 def drop_table(spark: SparkSession, table: str, namespace: str | None = None) -> None:
     """Drop ``table`` if present, then its namespace when it holds no other table."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")

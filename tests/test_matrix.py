@@ -111,3 +111,14 @@ def test_padded_rows_need_no_join_on_positions(spark):
     # A row index without a row leaves positions open, which a join fills.
     gap = M.from_rows(rows.where("i <> 1"), "i", "values", pad=True)
     assert not gap.complete and as_array(gap).tolist()[1] == [0, 0, 0]
+
+
+def test_whole_rows_are_kept_as_they_came(spark):
+    rows = spark.createDataFrame([(0, [1, 2, 3]), (1, [4]), (2, [])], "i bigint, x array<int>")
+    m = M.from_rows(rows, "i", "x", pad=True)
+    assert {r.i: r.line for r in M.export_rows(m).collect()} == {0: "( 1 2 3 )", 1: "( 4 0 0 )", 2: "( 0 0 0 )"}
+    for result in (M.export_rows(m), M.row_outer_products(m, m)):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert "posexplode" not in plan and "collect_list" not in plan
+    assert tuple(M.shape_of_rows(rows, "x").first()) == (3, 3)
+    assert tuple(M.shape_of_rows(rows.limit(0), "x").first()) == (0, 0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import text as X
+from quarry.session import unique_name
 from quarry.sources import sinks
 from quarry.sources.text import number_lines, read_delimited, read_text_tree
 
@@ -125,3 +126,31 @@ def test_flat_word_documents(spark):
     docs = spark.createDataFrame([(1, " a a b\t"), (2, "b"), (3, None)], "doc_id bigint, text string")
     got = sorted(tuple(r) for r in X.word_documents(docs).select("word", "doc_id").collect())
     assert got == [("a", 1), ("b", 1), ("b", 2)]
+
+
+def test_a_word_of_every_document_is_gathered_by_id_range(spark):
+    docs = spark.range(100).selectExpr("id * 3 - 90 AS doc_id", "'all of' || id AS text").repartition(7)
+    for id_range in (10, 1 << 17):
+        index = {r.word: (r.doc_ids, r.n_docs) for r in X.inverted_index(docs, partitions=3, id_range=id_range).collect()}
+        assert index["all"] == ([i * 3 - 90 for i in range(100)], 100) and index["of7"] == ([-69], 1)
+    named = docs.selectExpr("'d' || doc_id AS doc_id", "text").limit(2)
+    assert len(X.inverted_index(named).where("word = 'all'").first().doc_ids) == 2
+
+
+def test_replaced_table_is_there_at_every_moment(spark, tmp_path):
+    old, new = (spark.createDataFrame([(v,)], "v int") for v in (1, 2))
+    name = unique_name("kept")
+    sinks.replace_table(old, name, str(tmp_path / "old"))
+    reader, statements, run = spark.table(name), [], type(spark).sql
+
+    def watched(session, statement, *args, **kwargs):
+        statements.append(statement.split()[0])
+        return run(session, statement, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark), "sql", watched)
+        sinks.replace_table(new, name, str(tmp_path / "new"))
+    assert statements == ["ALTER"] and spark.table(name).first().v == 2
+    assert reader.first().v == 1  # a query planned before still finds the rows it was planned for
+    sinks.replace_table(spark.table(name).selectExpr("v", "v + 1 AS w"), name, str(tmp_path / "wider"))
+    assert tuple(spark.table(name).first()) == (2, 3)
