@@ -1,20 +1,23 @@
-"""Remove passages that occur more than once in a corpus, with suffix trees.
+"""Remove passages that occur more than once in a corpus.
 
 Every word starts a suffix of its text. Two places hold the same passage of 35
 words where their suffixes share a path of that depth in the corpus's suffix
 tree, so the tree's nodes at that depth with two or more suffixes below them give
-all repeats. The tree is never built whole:
+all repeats. Only those nodes are computed, and never for all suffixes at once:
 
 * Each suffix has a prefix that ends with a landmark, the four words of smallest
   hash within its first 35. Prefixes vary in length from 4 to 35 words, equal
   passages have equal ones, and those of neighbouring suffixes mostly end at the
   same landmark, so these suffixes travel together.
 * Suffixes whose landmark occurs once in the corpus can't repeat and stay out.
-* The others are dealt by landmark into groups that fit in memory, and each group
-  builds its own tree, level by level.
+* The others are dealt by landmark into groups that fit in memory. Each group
+  numbers its nodes at doubling depths, up to the depth of a passage.
 * A landmark with too many suffixes for a group is dealt over several. Each finds
   the repeats within it and passes one suffix of every node on; those meet by
   their whole passage.
+
+Words are compared by 64-bit hashes. Those of a sample's most frequent words
+travel as their 16-bit numbers, which stand for most words of any text.
 """
 
 from __future__ import annotations
@@ -29,9 +32,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.sieve import sift
-from quarry.llm.words import Words, mix, run_hashes, split_words, text_slices
+from quarry.llm.words import Words, run_hashes, split_words, text_slices
 from quarry.session import materialize
 
+_OTHER = 0xFFFF  # in place of a number: the word's hash stands among the others
+
+
+def frequent_words(rows: DataFrame, n_texts: int = 3000, n_chars: int = 4000) -> np.ndarray:
+    """Sorted hashes of a sample's most frequent words; which ones only decides how short texts travel."""
+    sample = rows.select(F.substring("text", 1, n_chars).alias("text")).limit(n_texts).toArrow()["text"].combine_chunks()
+    hashes, n = np.unique(split_words(sample).hashes(), return_counts=True)
+    return np.sort(hashes[np.argsort(-n, kind="stable")[:_OTHER]])
+
+
+def pack_words(hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 16-bit number for each hash, and which hashes are not among the frequent ones."""
+    if not len(frequent):
+        return np.full(len(hashes), _OTHER, np.uint16), np.ones(len(hashes), dtype=bool)
+    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+    other = frequent[at] != hashes
+    return np.where(other, _OTHER, at).astype(np.uint16), other
+
+
+def unpack_words(numbers: np.ndarray, others: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The hashes that ``pack_words`` packed, ``others`` being those not among the frequent ones."""
+    hashes = np.append(frequent, np.zeros(_OTHER + 1 - len(frequent), np.uint64))[numbers]
+    hashes[numbers == _OTHER] = others
+    return hashes
 
 
 def landmarks(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,14 +115,16 @@ def _runs_of_windows(rows: DataFrame, length: int, id_type: str) -> DataFrame:
     return rows.mapInArrow(find, f"landmark long, again boolean, doc_id {id_type}, first int, n int")
 
 
-def _suffixes(texts: DataFrame, length: int, id_type: str) -> DataFrame:
-    """``part, split, doc_id, first, n, codes``: each run of ``runs`` with a 32-bit code for each of its words."""
+def _suffixes(texts: DataFrame, length: int, id_type: str, frequent: np.ndarray) -> DataFrame:
+    """``part, split, doc_id, first, n, numbers, others``: each run of ``runs`` with its packed words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = split_words(part["text"])
-                codes = (words.hashes() >> np.uint64(32)).astype(np.uint32)
+                hashes = words.hashes()
+                numbers, other = pack_words(hashes, frequent)
+                before, others = np.append(0, np.cumsum(other)), hashes[other]
                 runs = part["runs"]
                 doc = np.repeat(np.arange(len(part)), pc.list_value_length(runs).to_numpy())
                 run = runs.flatten()
@@ -109,12 +138,13 @@ def _suffixes(texts: DataFrame, length: int, id_type: str) -> DataFrame:
                         part["doc_id"].take(pa.array(doc)),
                         run.field("first"),
                         run.field("n"),
-                        pa.array([codes[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary()),
+                        pa.array([numbers[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary()),
+                        pa.array([others[a:b].tobytes() for a, b in zip(before[begin], before[end], strict=True)], pa.binary()),
                     ],
-                    names=["part", "split", "doc_id", "first", "n", "codes"],
+                    names=["part", "split", "doc_id", "first", "n", "numbers", "others"],
                 )
 
-    return texts.mapInArrow(cut, f"part long, split boolean, doc_id {id_type}, first int, n int, codes binary")
+    return texts.mapInArrow(cut, f"part long, split boolean, doc_id {id_type}, first int, n int, numbers binary, others binary")
 
 
 def tree_nodes(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -134,14 +164,14 @@ def tree_nodes(codes: np.ndarray, depth: int) -> np.ndarray:
     return nodes
 
 
-def _repeats_in(length: int):
-    """Build one group's tree: windows that repeat within it, and what split landmarks pass on."""
+def _repeats_in(length: int, frequent: np.ndarray):
+    """Number one group's nodes: windows that repeat within it, and what split landmarks pass on."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        codes = [np.frombuffer(c, dtype=np.uint32) for c in group["codes"]]
-        sizes = np.array([len(c) for c in codes])
+        sizes = np.array([len(numbers) // 2 for numbers in group["numbers"]])
         n = np.minimum(group["n"].to_numpy(), np.maximum(sizes - length + 1, 0))
-        joined = np.concatenate(codes)
+        numbers, others = np.frombuffer(b"".join(group["numbers"]), np.uint16), np.frombuffer(b"".join(group["others"]), np.uint64)
+        joined = unpack_words(numbers, others, frequent)
         row = np.repeat(np.arange(len(group)), n)
         place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         suffix = (np.cumsum(sizes) - sizes)[row] + place
@@ -157,7 +187,7 @@ def _repeats_in(length: int):
         new[1:] = (row[1:] != row[:-1]) | ~repeated[:-1]
         begins = np.flatnonzero(new & repeated)
         lengths = np.add.reduceat(repeated.astype(np.int64), begins) if len(begins) else np.empty(0, np.int64)
-        whole = run_hashes(mix(joined.astype(np.uint64) + np.uint64(1)), length)
+        whole = run_hashes(joined, length)
         return pd.DataFrame(
             {
                 "doc_id": np.concatenate([ids[row[begins]], ids[row[passed]]]),
@@ -222,10 +252,11 @@ def repeated_windows(rows: DataFrame, length: int, group_size: int = 16_000) ->
     )
     by_text_renamed = by_text.withColumnRenamed("doc_id", "_doc_id")
     texts = sift(rows, by_text)[0].join(by_text_renamed, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
+    frequent = frequent_words(rows)
     grown = materialize(
-        _suffixes(texts, length, id_type)
+        _suffixes(texts, length, id_type, frequent)
         .groupBy("part")
-        .applyInPandas(_repeats_in(length), f"doc_id {id_type}, first int, n int, passage long"),
+        .applyInPandas(_repeats_in(length, frequent), f"doc_id {id_type}, first int, n int, passage long"),
         "repeats",
     )
     open_ones = grown.where("passage != 0")
