@@ -9,8 +9,11 @@ those inside it: a full notice hides the bare licence name it contains.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -90,26 +93,54 @@ LICENCES = (
     ("zpl", r"(zope public|zpl)", "zope|zpl"),
 )
 
-#: How a licence is declared: pattern around its name, word it needs, priority, how sure it is.
+#: How a licence is declared: pattern around its name, word it needs, priority, how sure it is. A name alone
+#: can be a company's or a program's, so it counts only where the rest speaks of a licence.
 FORMS = (
-    (r"(licen[cs]ed|released|distributed|available|covered|provided) (under|by) (the )?(terms of )?(the )?{}( licen[cs]e)?( version [0-9]+( [0-9]+)?)?", "under|by", 40, 0.95),
+    (r"(released|distributed|available|covered|provided|licen[cs]ed) (under|by) (the )?(terms of )?(the )?{}( licen[cs]e( version [0-9]+( [0-9]+)?)?| version [0-9]+( [0-9]+)?)", "under|by", 40, 0.95),
+    (r"licen[cs]ed under (the )?(terms of )?(the )?{}", "licensed|licenced", 35, 0.9),
     (r"spdx licen[cs]e identifier {}( [0-9]+)*( only| or later)?", "spdx", 50, 1.0),
     (r"subject to (the )?(terms of )?(the )?{} licen[cs]e( version [0-9]+( [0-9]+)?)?", "subject", 40, 0.9),
     (r"{} licen[cs]e version [0-9]+( [0-9]+)?", "version", 30, 0.85),
     (r"{} licen[cs]e", "license|licence", 20, 0.7),
 )
 
+#: Short names that stand for nothing but a licence, so "released under the GPLv3" is enough.
+SHORT_NAMES = (
+    ("0bsd", "0bsd"), ("agpl", "agpl|agplv3"), ("cc0", "cc0"), ("cddl", "cddl"), ("cecill", "cecill"), ("eupl", "eupl"),
+    ("fdl", "gfdl"), ("gpl", "gpl|gplv2|gplv3"), ("lgpl", "lgpl|lgplv2|lgplv3"), ("lppl", "lppl"), ("mpl", "mpl"),
+    ("odbl", "odbl"), ("sspl", "sspl"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"),
+)
+SHORT_FORM = r"(released|distributed|available|covered|provided) (under|by) (the )?(terms of )?(the )?(gnu )?({})"
+
 #: Notices known by their wording, without the licence's name.
 WORDINGS = (
     ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", "hereby", 60, 1.0),
+    ("mit", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "substantial", 60, 1.0),
     ("bsd", r"redistribution and use in source and binary forms with or without modification", "redistribution", 60, 1.0),
+    ("bsd", r"redistributions (of source code must retain|in binary form must reproduce) the above copyright notice", "redistributions", 60, 1.0),
+    ("bsd", r"neither the names? of .{1,120}? may be used to endorse or promote products derived from this software", "endorse", 60, 0.9),
     ("isc", r"permission to use copy modify and or distribute this software for any purpose", "distribute", 60, 1.0),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee", "fee", 60, 0.9),
     ("gpl", r"under the terms of the gnu general public license as published by the free software foundation", "gnu", 60, 1.0),
+    ("gpl", r"you should have received a copy of the gnu general public license", "received", 60, 1.0),
     ("lgpl", r"under the terms of the gnu lesser general public license as published by", "lesser", 61, 1.0),
+    ("lgpl", r"you should have received a copy of the gnu lesser general public license", "lesser", 61, 1.0),
+    ("agpl", r"under the terms of the gnu affero general public license as published by", "affero", 61, 1.0),
+    ("agpl", r"you should have received a copy of the gnu affero general public license", "affero", 61, 1.0),
+    ("fdl", r"under the terms of the gnu free documentation license", "documentation", 61, 1.0),
     ("mpl", r"this source code form is subject to the terms of the mozilla public license", "mozilla", 60, 1.0),
     ("apache", r"unless required by applicable law or agreed to in writing software distributed under the license", "applicable", 60, 1.0),
+    ("apache", r"you may not use this file except in compliance with the license", "compliance", 60, 0.9),
+    ("epl", r"made available under the terms of the eclipse public license", "eclipse", 60, 1.0),
+    ("cddl", r"subject to the terms of the common development and distribution license", "distribution", 60, 1.0),
+    ("bsl", r"permission is hereby granted free of charge to any person or organization obtaining a copy", "organization", 60, 1.0),
     ("zlib", r"this software is provided as is without any express or implied warranty in no event will the authors", "warranty", 55, 0.8),
+    ("zlib", r"altered source versions must be plainly marked as such", "altered", 60, 1.0),
     ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered", 60, 1.0),
+    ("wtfpl", r"everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed", "verbatim", 60, 1.0),
+    ("ofl", r"this font software is licensed under the sil open font license", "font", 60, 1.0),
+    ("cc0", r"to the extent possible under law .{1,120}? waived all copyright", "waived", 60, 1.0),
+    ("cc-by", r"this work is licensed under a creative commons attribution( [0-9] [0-9])?( international| unported)? license", "commons", 60, 1.0),
     ("psf", r"spdx licen[cs]e identifier python 2 0( 1)?", "spdx", 50, 1.0),
     ("public-domain", r"(released|placed|dedicated) (in|into|to) the public domain", "domain", 30, 0.8),
     ("proprietary", r"all rights reserved", "reserved", 10, 0.4),
@@ -142,6 +173,12 @@ def licence_rules() -> list[LicenceRule]:
         for label, name, words in LICENCES
         for form, need, priority, weight in FORMS
     ]
+    rules += [
+        LicenceRule(
+            label, re.compile(whole.format(SHORT_FORM.format(names)).encode()), (_words(names), _words("under|by")), 40, 0.95
+        )
+        for label, names in SHORT_NAMES
+    ]
     rules += [
         LicenceRule(label, re.compile(whole.format(wording).encode()), (_words(need),), priority, weight)
         for label, wording, need, priority, weight in WORDINGS
@@ -150,22 +187,32 @@ def licence_rules() -> list[LicenceRule]:
 
 
 def detect(text: bytes, words: set[bytes], rules: list[LicenceRule]) -> list[tuple[int, int, LicenceRule]]:
-    """Detections that no other suppresses: byte positions in ``text`` and the rule.
+    """Detections that no other suppresses, by position: byte positions in ``text`` and the rule.
 
-    Rules come by priority; of one priority, longer matches go first. A match
-    inside one already kept is dropped.
+    A match inside one of a higher priority is dropped, and so is one inside a
+    longer match of its own priority; of equal matches the first rule's stays.
     """
-    found = [
-        (-rule.priority, match.start() - match.end(), match.start(), match.end(), rank)
+    found = sorted(
+        (-rule.priority, match.start(), -match.end(), rank)
         for rank, rule in enumerate(rules)
         if all(not need.isdisjoint(words) for need in rule.needs)
         for match in rule.pattern.finditer(text)
-    ]
+    )
     kept: list[tuple[int, int, LicenceRule]] = []
-    for *_, start, end, rank in sorted(found):
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rules[rank]))
-    return kept
+    outer: list[tuple[list[int], list[int]]] = []  # for each priority, starts and ends of its outermost matches
+    for _, group in groupby(found, key=itemgetter(0)):
+        starts: list[int] = []
+        ends: list[int] = []
+        for _, start, minus_end, rank in group:
+            if ends and ends[-1] >= -minus_end:
+                continue
+            starts.append(start)
+            ends.append(-minus_end)
+            before = ((above, bisect_right(first, start)) for first, above in outer)
+            if not any(at and above[at - 1] >= -minus_end for above, at in before):
+                kept.append((start, -minus_end, rules[rank]))
+        outer.append((starts, ends))
+    return sorted(kept, key=itemgetter(0, 1))
 
 
 def phrase_places(text: bytes, phrase: bytes) -> list[int]:
