@@ -21,38 +21,55 @@ from pyspark.sql import types as T
 from quarry.llm.words import text_slices
 
 UNKNOWN = "und"
-_STEPS = 256  # letters that one lane of the parser reads
+_STEPS = 256  # symbols that one lane of the parser reads
+_DIGITS = 4  # of 4 bits each, which spell a rarer letter
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codes`` maps code points to letters' codes, 0 for a gap between words.
+    """``codes`` maps code points to symbols: 0 for a gap between words, ``n_letters`` frequent letters,
+    and above those the letters that are spelled.
 
-    ``tables[i]`` is the automaton of ``languages[i]``: for every state and code,
-    twice the next state, plus 1 where a new phrase begins.
+    ``tables[i]`` is the automaton of ``languages[i]``: for every state and column,
+    twice the next state, plus 1 where a new phrase begins. ``columns[i]`` finds a
+    symbol's column, as a language uses few of all symbols.
     """
 
     languages: list[str]
     codes: np.ndarray
+    n_letters: int
+    columns: list[np.ndarray]
     tables: list[np.ndarray]
     bits: np.ndarray
 
 
-def _letters(text: str, codes: np.ndarray) -> np.ndarray:
-    """Codes of a text, with one gap for each run of other characters."""
+def _letters(text: str, codes: np.ndarray, n_letters: int) -> np.ndarray:
+    """Symbols of a text, with one gap for each run of other characters.
+
+    A letter that isn't frequent is spelled with the digits of its code point, so
+    that alphabets of thousands of letters keep them apart.
+    """
     out = codes[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)]
-    return out[(out != 0) | np.concatenate(([True], out[:-1] != 0))] if len(out) else out
+    out = out[(out != 0) | np.concatenate(([True], out[:-1] != 0))] if len(out) else out
+    spelled = out > n_letters
+    if not spelled.any():
+        return out
+    length = np.where(spelled, _DIGITS, 1)
+    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    out = np.repeat(out, length)
+    return np.where(out > n_letters, n_letters + 1 + ((out - n_letters - 1 >> 4 * place) & 15), out)
 
 
 def _code_table(texts: list[str], most: int) -> np.ndarray:
-    """Codes 1.. for the most frequent letters, one more for all other letters; case is dropped."""
+    """Codes 1.. for the most frequent letters, ``most`` + 1 + code point for all others; case is dropped."""
     counts = Counter(c for text in texts for c in text.lower() if c.isalpha())
     codes = {letter: i + 1 for i, (letter, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:most])}
-    table = np.zeros(0x110000, dtype=np.uint8)
+    table = np.zeros(0x110000, dtype=np.int32)
     for point in range(0x110000):
         letter = chr(point)
         if letter.isalpha():
-            table[point] = codes.get(letter.lower(), len(codes) + 1)
+            lower = letter.lower()
+            table[point] = codes.get(lower) or most + 1 + ord(lower[0])
     return table
 
 
@@ -91,34 +108,41 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
 
 
 def _parser_table(automaton: np.ndarray) -> np.ndarray:
-    """Restart phrases within the table, so that parsing needs no branch; the last code pads lanes."""
+    """Restart phrases within the table, so that parsing needs no branch.
+
+    Two columns are added: one for symbols that the language lacks, which are
+    phrases of their own, and one that pads lanes and changes nothing.
+    """
     restart = np.where(automaton[0] >= 0, automaton[0] * 2 + 1, 1)
-    table = np.where(automaton >= 0, automaton * 2, restart)
-    table[:, -1] = 0
-    return np.ascontiguousarray(table, dtype=np.int32)
+    known = np.where(automaton >= 0, automaton * 2, restart)
+    return np.hstack([known, np.ones((len(known), 1)), np.zeros((len(known), 1))]).astype(np.int32)
 
 
 def train_languages(texts: dict[str, list[str]], most_letters: int = 60) -> LanguageModel:
     """Build the automata from labelled texts; languages are kept in order of their names."""
     languages = sorted(texts)
     codes = _code_table([text for language in languages for text in texts[language]], most_letters)
-    tables, bits = [], []
+    columns, tables, bits = [], [], []
     for language in languages:
-        symbols = np.concatenate([_letters(text + " ", codes) for text in texts[language]])
-        tables.append(_parser_table(suffix_automaton(symbols.tolist(), most_letters + 3)))
+        symbols = np.concatenate([_letters(text + " ", codes, most_letters) for text in texts[language]])
+        used, symbols = np.unique(symbols, return_inverse=True)
+        tables.append(_parser_table(suffix_automaton(symbols.tolist(), len(used))))
+        column = np.full(most_letters + 18, len(used), dtype=np.int32)
+        column[used], column[-1] = np.arange(len(used)), len(used) + 1
+        columns.append(column)
         bits.append(np.log2(len(symbols) + 1))
-    return LanguageModel(languages, codes, tables, np.array(bits))
+    return LanguageModel(languages, codes, most_letters, columns, tables, np.array(bits))
 
 
 def phrase_counts(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Letters of each text and the phrases each language needs for it, as (texts, languages).
+    """Symbols of each text but gaps, and the phrases each language needs for it, as (texts, languages).
 
-    Texts are read in lanes of 256 letters side by side; a lane's end ends its
+    Texts are read in lanes of 256 symbols side by side; a lane's end ends its
     phrase for all languages alike.
     """
-    letters = [_letters(text or "", model.codes) for text in texts]
+    letters = [_letters(text or "", model.codes, model.n_letters) for text in texts]
     n_lanes = np.array([-(-len(x) // _STEPS) for x in letters])
-    pad = model.tables[0].shape[1] - 1
+    pad = len(model.columns[0]) - 1
     lanes = np.full((n_lanes.sum(), _STEPS), pad, dtype=np.int32)
     row = 0
     for codes, n in zip(letters, n_lanes, strict=True):
@@ -131,7 +155,7 @@ def phrase_counts(texts: list[str | None], model: LanguageModel) -> tuple[np.nda
         flat, width = table.reshape(-1), np.int32(table.shape[1])
         state = np.zeros(len(lanes), dtype=np.int32)
         count = np.ones(len(lanes), dtype=np.int32)
-        for step in steps:
+        for step in model.columns[i][steps]:
             moved = flat.take(state * width + step)
             count += moved & 1
             state = moved >> 1
@@ -143,29 +167,30 @@ def labelled_sample(
     docs: DataFrame,
     learn_from: Column,
     n_docs: int = 150,
-    n_chars: int = 400,
+    n_chars: int = 60_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> dict[str, list[str]]:
-    """For each language, ``n_chars`` from the middle of ``n_docs`` of its documents, chosen by a hash."""
-    rows = docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        rows.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= n_docs)
-        .select(F.col("doc_id").alias("_chosen"))
-        .distinct()
-    )
-    middle = F.substring(text_col, F.greatest(F.lit(1), (F.length(text_col) - n_chars) / 2).cast("int"), F.lit(n_chars))
-    found = (
-        rows.join(F.broadcast(chosen), F.col(id_col) == F.col("_chosen"), "left_semi")
-        .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("doc_id"), middle.alias("text"))
-        .orderBy("lang", "doc_id", "text")
+    """For each language, up to ``n_docs`` of its texts, chosen by a hash, whole and ``n_chars`` long together.
+
+    A text that would exceed the total is passed over, unless it would be the only one.
+    """
+    rows = docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.length(text_col).alias("length")
     )
+    first = Window.partitionBy("lang").orderBy(F.col("length") > n_chars, F.xxhash64("doc_id"), "doc_id", "length")
+    drawn = rows.select("doc_id", "lang", "length").withColumn("place", F.row_number().over(first)).where(F.col("place") <= n_docs)
+    chosen, total = [], Counter()
+    for row in drawn.orderBy("lang", "place").collect():
+        if not total[row["lang"]] or total[row["lang"]] + row["length"] <= n_chars:
+            total[row["lang"]] += row["length"]
+            chosen.append(row["doc_id"])
+    if not chosen:
+        return {}
+    wanted = docs.sparkSession.createDataFrame([(i,) for i in set(chosen)], T.StructType([T.StructField("doc_id", rows.schema["doc_id"].dataType)]))
     texts: dict[str, list[str]] = {}
-    for row in found.collect():
+    for row in rows.join(F.broadcast(wanted), "doc_id", "left_semi").orderBy("lang", "doc_id", "text").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return texts
 
@@ -194,7 +219,7 @@ def identify_languages(
     learned = train_languages(texts)
     # A few MB for each language, whatever the number of documents.
     shared = docs.sparkSession.sparkContext.broadcast(
-        (learned.languages, learned.codes, learned.tables, learned.bits)
+        (learned.languages, learned.codes, learned.n_letters, learned.columns, learned.tables, learned.bits)
     )
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

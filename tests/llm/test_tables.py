@@ -29,6 +29,8 @@ def test_mix_meets_its_targets(spark):
     again = mixing.mix_sources(docs.repartition(7)).select("doc_id", "copies")
     assert sorted(again.collect()) == sorted(mixed.select("doc_id", "copies").collect())
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    named = docs.select(F.concat(F.lit("d"), "doc_id").alias("doc_id"), "text", "source", F.lit(1).alias("more"))
+    assert mixing.mix_sources(named, keep=["more"]).agg(F.sum("more")).first()[0] == 902
 
 
 def test_flight_keeps_both_sums():
