@@ -247,16 +247,15 @@ def labelled_sample(
     labels: DataFrame,
     learn_from: Column,
     n_docs: int = 3000,
-    n_chars: int = 4000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> tuple[list[str], list[int]]:
-    """``n_docs`` labelled texts chosen by a hash, ``n_chars`` of each from its start, and their labels."""
+    """``n_docs`` labelled texts, whole and chosen by a hash, and their labels."""
     marked = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("toxic"))
     chosen = marked.where(learn_from).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(n_docs)
     texts = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.substring(text_col, 1, n_chars).alias("text")
+        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")
     )
     rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text", "toxic").collect()
     return [row["text"] for row in rows], [int(row["toxic"]) for row in rows]
