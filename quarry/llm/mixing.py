@@ -55,6 +55,14 @@ def source_targets(
     ).select("source", "source_size", "target")
 
 
+def _small(sources: DataFrame, most: int = 100_000) -> DataFrame:
+    """Send a table of one row per source to every task, if it has at most ``most`` rows.
+
+    Dealing documents by source instead would put a large source into one task.
+    """
+    return F.broadcast(sources) if sources.limit(most + 1).count() <= most else sources
+
+
 def _balance(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Move ``chances`` to 0 or 1, keeping their sum and their sum weighted by size.
 
@@ -106,15 +114,15 @@ def sample_to_targets(sized: DataFrame, seed: int = 7, block: int = 4096) -> Dat
         sized.withColumn("wanted", wanted)
         .withColumn("copies", F.floor("wanted"))
         .withColumn("chance", F.col("wanted") - F.col("copies"))
+        .withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53))
         .drop("wanted")
     )
     schema = state.schema
 
     def flight(last: bool):
         def run(group: pd.DataFrame) -> pd.DataFrame:
-            group = group[schema.names].sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
-            ids = pd.util.hash_array(group["doc_id"].fillna(-1).to_numpy().astype("int64"))
-            draws = (pd.util.hash_array(ids ^ np.uint64(seed)) >> np.uint64(11)) / 2.0**53
+            group = group[schema.names].sort_values(["size", "draw"], ascending=[False, True], kind="stable")
+            draws = group["draw"].to_numpy()
             sizes = group["size"].to_numpy(dtype=float)
             chances = _balance(group["chance"].to_numpy(), sizes, draws)
             return group.assign(chance=_land(chances, sizes) if last else chances)
@@ -127,7 +135,7 @@ def sample_to_targets(sized: DataFrame, seed: int = 7, block: int = 4096) -> Dat
         counts = state.groupBy("source").agg(F.ceil(F.count("*") / block).alias("_blocks"))
         last = (counts.agg(F.max("_blocks")).first()[0] or 1) == 1
         sources = counts.withColumnRenamed("source", "_source")
-        blocked = state.join(sources, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+        blocked = state.join(_small(sources), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
             "_block", F.pmod(F.xxhash64("doc_id"), "_blocks")
         )
         moved = materialize(
@@ -136,7 +144,7 @@ def sample_to_targets(sized: DataFrame, seed: int = 7, block: int = 4096) -> Dat
         settled = moved if last else moved.where(~is_open)
         done = settled if done is None else done.unionByName(settled)
         if last:
-            return done.withColumn("copies", F.col("copies") + F.round("chance").cast("long")).drop("chance")
+            return done.withColumn("copies", F.col("copies") + F.round("chance").cast("long")).drop("chance", "draw")
         state = moved.where(is_open)
 
 
@@ -147,20 +155,22 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies, taken`` for every row of ``docs``.
 
     ``size`` counts the words of a text (null or empty: 0) and ``taken`` the
     words the mix takes from it, repeats counted. Documents without a source
-    form a source of their own. An empty table gives an empty mix.
+    form a source of their own. An empty table gives an empty mix. Columns named in
+    ``keep`` are added as they are.
     """
     n_words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     sizes = materialize(
         docs.select(
-            F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words.cast("long").alias("size")
+            F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words.cast("long").alias("size"), *keep
         ),
         "sizes",
     )
     targets = source_targets(sizes, weights, total_share).withColumnRenamed("source", "_source")
-    sized = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    sized = sizes.join(_small(targets), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     return sample_to_targets(sized).withColumn("taken", F.col("copies") * F.col("size"))
