@@ -2,6 +2,8 @@
 
 Every stage takes the documents the stage before it kept and returns documents
 with the same columns; the last one adds how often the mix takes each of them.
+Rows are told apart by their place in the stored table, so null and repeated ids
+are safe everywhere, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -11,39 +13,57 @@ from pyspark.sql import functions as F
 
 from quarry.llm import credentials, decontamination, languages, mixing, similarity
 from quarry.llm.jobs import held_out
+from quarry.llm.rows import ROW, drop_rows, number_rows
 from quarry.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Label every document with the language found; documents without any go."""
+    """Label every document with the language found; null texts and those without a letter go.
+
+    Repeated rows are labelled alike and stay.
+    """
     found = languages.identify_languages(docs, languages.labelled_sample(docs, ~held_out()), keep_row=True)
     known = found.where(F.col("lang_pred") != languages.UNKNOWN)
     return known.select("row.*", "text", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates, the one with the smallest id."""
-    classes = similarity.similar_documents(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each class of near duplicates, the one with the smallest id.
+
+    Of equal rows one stays. Null texts and those without words resemble none and stay.
+    """
+    rows = number_rows(docs)
+    classes = similarity.similar_documents(rows, id_col=ROW).where("n_links > 0 OR n_copies > 1")
+    members = materialize(classes.select(F.col("doc_id").alias(ROW), "class_id"), "duplicates")
+    named = members.join(rows.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    kept = named.groupBy("class_id").agg(F.min(order)[ROW].alias(ROW)).select(ROW)
+    return drop_rows(rows, members.join(kept, ROW, "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; null and empty texts hold none."""
+    rows = number_rows(docs)
     items = decontamination.split_items(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(decontamination.find_leaks(docs, items).select("doc_id"), "doc_id", "left_anti")
+    return drop_rows(rows, decontamination.find_leaks(rows, items, id_col=ROW).select(F.col("doc_id").alias(ROW)))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder; the documents stay."""
+    """Replace every secret by a placeholder; the documents stay, a null text as an empty one."""
     found = credentials.find_secrets(docs, keep_row=True)
     masked = found.select("row.*", credentials.mask_spans(F.col("text"), F.col("spans")).alias("text"))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Balance the sources: the documents taken, with ``copies`` and the words ``taken``."""
-    mixed = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies", "taken")
-    return docs.join(mixed, "doc_id")
+    """Balance the sources: the documents taken, with ``copies`` and the words ``taken``.
+
+    Columns of those names in ``docs`` are replaced. Each of several equal rows is
+    taken or left on its own; texts without words count no words.
+    """
+    rows = number_rows(docs.drop("copies", "taken"))
+    mixed = mixing.mix_sources(rows, keep=[ROW]).where("copies > 0").select(ROW, "copies", "taken")
+    return rows.join(mixed, ROW).drop(ROW)
 
 
 STAGES = [
