@@ -10,13 +10,18 @@ Everything runs as built-in Spark expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sieve import sift
+from quarry.session import materialize
+
 _MOST_STRINGS = 64
+_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -152,30 +157,62 @@ def _spans(rule: SecretRule, rank: int) -> Column:
         lambda piece, m: F.struct(F.length(piece).alias("gap"), F.length(m["match"]).alias("n"), F.length(m["value"]).alias("value")),
     )
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    placed = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + m["n"]).alias("at"),
-            F.when(
-                m["value"] >= rule.min_length,
-                F.array_append(
-                    done["spans"],
-                    F.struct(
-                        (done["at"] + m["gap"]).alias("start"),
-                        F.lit(rank).alias("rank"),
-                        (done["at"] + m["gap"] + m["n"]).alias("end"),
-                        F.lit(rule.kind).alias("kind"),
+
+    def place(start: Column, matches: Column) -> Column:
+        return F.aggregate(
+            matches,
+            F.struct(start.alias("at"), none.alias("spans")),
+            lambda done, m: F.struct(
+                (done["at"] + m["gap"] + m["n"]).alias("at"),
+                F.when(
+                    m["value"] >= rule.min_length,
+                    F.array_append(
+                        done["spans"],
+                        F.struct(
+                            (done["at"] + m["gap"]).alias("start"),
+                            F.lit(rank).alias("rank"),
+                            (done["at"] + m["gap"] + m["n"]).alias("end"),
+                            F.lit(rule.kind).alias("kind"),
+                        ),
                     ),
-                ),
-            )
-            .otherwise(done["spans"])
-            .alias("spans"),
-        ),
-    )["spans"]
+                )
+                .otherwise(done["spans"])
+                .alias("spans"),
+            ),
+        )["spans"]
+
+    blocks = _blocks(found)
+    lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, m: n + m["gap"] + m["n"]))
+    placed = F.flatten(F.zip_with(_running(lengths, lambda a, b: a + b), blocks, place))
     return F.when(F.rlike("text", pattern), placed).otherwise(none)
 
 
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``_BLOCK``.
+
+    Appending copies an array, so lists are built in short blocks and then joined.
+    """
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(_BLOCK))
+        return F.transform(starts, lambda start: F.slice(whole, start, F.lit(_BLOCK)))
+
+    # Within the outer function, items are computed once and not again for every block.
+    return F.transform(F.array(items), cut)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of whole numbers, all values before it combined, from 0 on."""
+    start = F.struct(F.lit(0).alias("now"), F.array().cast("array<int>").alias("before"))
+    return F.aggregate(
+        values,
+        start,
+        lambda done, value: F.struct(
+            combine(done["now"], value).alias("now"), F.array_append(done["before"], done["now"]).alias("before")
+        ),
+    )["before"]
+
+
 def find_secrets(
     docs: DataFrame,
     rules: tuple[SecretRule, ...] = BASE_RULES + MORE_RULES,
@@ -197,8 +234,11 @@ def find_secrets(
         *[F.struct(*others).alias("row")] * keep_row,
     )
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
-    candidates = rule_candidates(rows, queries).withColumnRenamed("doc_id", "_doc_id")
-    checked = rows.join(candidates, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+    candidates = materialize(rule_candidates(rows, queries), "candidates")
+    maybe, surely_none = sift(rows, candidates)
+    named = candidates.withColumnRenamed("doc_id", "_doc_id")
+    checked = maybe.join(named, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
+    checked = checked.unionByName(surely_none.withColumn("kinds", F.lit(None).cast("array<string>")))
     spans = []
     for rank, rule in enumerate(rules):
         found = _spans(rule, rank)
@@ -217,20 +257,35 @@ def span_list(spans: Column) -> Column:
 
 
 def mask_spans(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``mask``; overlapping spans share one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(
-        spans,
-        start,
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= done["at"],
-                F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask)),
-            )
-            .otherwise(done["out"])
-            .alias("out"),
-        ),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    """``text`` with every span replaced by ``mask``; overlapping spans share one.
+
+    Spans are replaced in blocks, each in its own piece of the text.
+    """
+    blocks = _blocks(spans)
+    ends = F.transform(blocks, lambda block: F.coalesce(F.array_max(F.transform(block, lambda s: s["end"])), F.lit(0)))
+
+    def replace(at: Column, block: Column) -> Column:
+        stop = F.greatest(at, F.array_max(F.transform(block, lambda s: s["end"])))
+        piece = F.struct(F.substring(text, at + 1, stop - at).alias("text"), at.alias("from"))
+        return F.aggregate(
+            block,
+            F.struct(at.alias("at"), F.lit("").alias("out"), piece.alias("piece")),
+            lambda done, s: F.struct(
+                F.greatest(done["at"], s["end"]).alias("at"),
+                F.when(
+                    s["start"] >= done["at"],
+                    F.concat(
+                        done["out"],
+                        F.substring(done["piece"]["text"], done["at"] - done["piece"]["from"] + 1, s["start"] - done["at"]),
+                        F.lit(mask),
+                    ),
+                )
+                .otherwise(done["out"])
+                .alias("out"),
+                done["piece"].alias("piece"),
+            ),
+        )["out"]
+
+    masked = F.array_join(F.zip_with(_running(ends, F.greatest), blocks, replace), "")
+    rest = F.substring(text, F.array_max(ends) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(masked, rest)).otherwise(text)
