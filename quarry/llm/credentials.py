@@ -61,15 +61,17 @@ def trigram_query(pattern: str) -> Query:
     """Trigrams, in lower case, that any text matching ``pattern`` must hold.
 
     Walks the parsed pattern from left to right and keeps the strings that the
-    part since the last break can match. An empty query means that no trigram is
-    mandatory.
+    part since the last break can match. Each string gives every third trigram and
+    its last one, which together hold all its letters. An empty query means that no
+    trigram is mandatory.
     """
     clauses: Query = []
 
     def flush(strings: set[str]) -> set[str]:
-        sets = [frozenset(s[i : i + 3] for i in range(len(s) - 2)) for s in sorted(strings)]
+        # A string that holds another one asks for more than it and adds nothing.
+        strings = {a for a in strings if not any(b != a and b in a for b in strings)}
+        sets = [frozenset(s[i : i + 3] for i in {*range(0, len(s) - 2, 3), len(s) - 3} if i >= 0) for s in sorted(strings)]
         if all(sets):
-            # A set that holds another one asks for more than it and adds nothing.
             clauses.append([a for a in dict.fromkeys(sets) if not any(b < a for b in sets)])
         return {""}
 
@@ -113,9 +115,10 @@ def trigram_query(pattern: str) -> Query:
 
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: ``trigram, doc_id`` for each of ``trigrams`` a text holds in any letter case."""
-    text = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select("doc_id", F.explode(held).alias("trigram"))
+    # A column of its own: within the exploded array every search would lower the text again.
+    lowered = docs.select("doc_id", F.lower("text").alias("text"))
+    held = F.array_compact(F.array(*[F.when(F.contains("text", F.lit(t)), F.lit(t)) for t in trigrams]))
+    return lowered.select("doc_id", F.explode(held).alias("trigram"))
 
 
 def rule_candidates(docs: DataFrame, queries: dict[str, Query]) -> DataFrame:
