@@ -115,7 +115,9 @@ def _parser_table(automaton: np.ndarray) -> np.ndarray:
     """
     restart = np.where(automaton[0] >= 0, automaton[0] * 2 + 1, 1)
     known = np.where(automaton >= 0, automaton * 2, restart)
-    return np.hstack([known, np.ones((len(known), 1)), np.zeros((len(known), 1))]).astype(np.int32)
+    table = np.empty((len(known), known.shape[1] + 2), dtype=np.int32)
+    table[:, :-2], table[:, -2], table[:, -1] = known, 1, 0
+    return table
 
 
 def train_languages(texts: dict[str, list[str]], most_letters: int = 60) -> LanguageModel:
