@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.session import materialize
 
 _BINS = 1 << 10
+_MOST = 2.0**60  # squared length of a vector, so that scores and their differences fit into 64 bits
 
 
 def _pack(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
@@ -39,12 +40,17 @@ def _pack(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
 def _scores(pair: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, candidate ids and their scores; a query's own row scores lowest of all.
 
-    Whole numbers below 2^53 stay exact in doubles, which multiply fastest.
+    Whole numbers below 2^53 stay exact in doubles, which multiply fastest; blocks
+    that may exceed it are multiplied as whole numbers.
     """
     query_ids = np.asarray(pair["query_ids"][row].values)
-    queries = np.asarray(pair["query_values"][row].values, dtype=np.float64).reshape(len(query_ids), -1)
+    whole_queries = np.asarray(pair["query_values"][row].values).reshape(len(query_ids), -1)
     ids = np.asarray(pair["ids"][row].values)
-    vectors = np.asarray(pair["values"][row].values, dtype=np.float64).reshape(len(ids), -1)
+    whole = np.asarray(pair["values"][row].values).reshape(len(ids), -1)
+    queries, vectors = whole_queries.astype(np.float64), whole.astype(np.float64)
+    longest = [np.einsum("ij,ij->i", x, x).max() ** 0.5 for x in (queries, vectors)]
+    if longest[0] * longest[1] >= 2.0**52:
+        return query_ids, ids, whole_queries @ whole.T
     return query_ids, ids, (queries @ vectors.T).astype(np.int64)
 
 
@@ -63,11 +69,14 @@ def nearest_neighbours(
     product. Rows whose vector is null, empty or holds a null or non-finite
     component take no part, nor does a query's own row. A query with fewer than
     ``k`` candidates gets them all. ``is_query`` is a condition on the input's
-    columns. Ids are taken as unique and vectors as equally long.
+    columns. Ids are taken as unique. A shorter vector counts as filled up with
+    zeros. Components of a vector of d beyond 2^30 / sqrt(d), once scaled, count as
+    that limit, since scores have 64 bits.
     """
     x = F.col(vector_col)
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    whole = F.transform(x, lambda v: F.floor(v.cast("double") * scale))
+    limit = F.floor(F.sqrt(F.lit(_MOST) / F.greatest(F.size(x), F.lit(1)))).cast("double")
+    whole = F.transform(x, lambda v: F.floor(F.greatest(-limit, F.least(limit, v.cast("double") * scale))))
     rows = materialize(
         vectors.where(x.isNotNull() & F.coalesce(finite, F.lit(False)) & (F.size(x) > 0) & F.col(id_col).isNotNull())
         .select(
@@ -78,7 +87,9 @@ def nearest_neighbours(
         "vectors",
     )
     squares = F.aggregate("vector", F.lit(0).cast("long"), lambda s, v: s + v * v)
-    bound = rows.agg(F.max(squares)).first()[0]
+    bound, longest = rows.agg(F.max(squares), F.max(F.size("vector"))).first()
+    filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(longest or 0) - F.size("vector")))
+    rows = rows.withColumn("vector", F.when(F.size("vector") < (longest or 0), filled).otherwise(F.col("vector")))
     queries, n_query_blocks = _pack(rows.where("asks"), block // 2, "query_block")
     queries = queries.withColumnsRenamed({"ids": "query_ids", "values": "query_values"})
     candidates, _ = _pack(rows, block, "block")

@@ -58,3 +58,20 @@ def test_nearest_vectors_equal_comparing_all(spark):
     few = nearest.nearest_neighbours(rows.where("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert len(few) == 2
     assert nearest.nearest_neighbours(rows.where("vec_id < 0"), F.lit(True)).count() == 0
+
+
+def test_nearest_vectors_of_huge_components_and_unequal_lengths(spark):
+    vectors = {0: [3e5, -2.5, 1.0], 1: [3e5, 7.25, 0.001], 2: [3e5, 7.25], 3: [1e300, 0.0, 0.0], 4: [-1e10, 1.0, 1.0], 5: [0.5], 6: [3e5, 7.25, 0.002]}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(rows, F.col("vec_id") < 3, k=4, block=4).collect()
+
+    def whole(vector: list[float]) -> list[int]:
+        limit = math.floor(math.sqrt(2.0**60 / len(vector)))
+        return [math.floor(max(-limit, min(limit, 1024 * x))) for x in vector]
+
+    want = set()
+    for query in (0, 1, 2):
+        scores = {i: sum(a * b for a, b in zip(whole(vectors[query]), whole(vectors[i]))) for i in vectors if i != query}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:4]
+        want |= {(query, rank + 1, i, scores[i]) for rank, i in enumerate(best)}
+    assert {tuple(row) for row in got} == want
