@@ -76,9 +76,9 @@ def merge_track_stats(listeners: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def chart_scores(merged: DataFrame) -> DataFrame:
-    """Per track: listeners (users with plays above 0) and score (plays minus skips)."""
-    return merged.groupBy("track").agg(
+def chart_scores(merged: DataFrame, *periods: str) -> DataFrame:
+    """Per track, and per value of ``periods``: listeners (users with plays above 0) and score (plays minus skips)."""
+    return merged.groupBy(*periods, "track").agg(
         F.count_if(plays_expr() > 0).alias("listeners"),
         F.sum(plays_expr() - _n("skip")).alias("score"),
     )
@@ -95,6 +95,22 @@ def hit_parade(merged: DataFrame) -> DataFrame:
     return with_position(scores, order).select("track", "listeners", "score", "position")
 
 
+def hit_parade_by(merged: DataFrame, period: str) -> DataFrame:
+    """One chart per value of ``period``, each with positions from 1.
+
+    ``merged`` holds one counter row per (period, user, track). All charts are
+    numbered in one distributed sort, so a period with very many tracks isn't
+    ranked in one task; each then starts from its own first number.
+    """
+    order = [F.col(period), F.col("listeners").desc(), F.col("score").desc(), F.col("track").asc()]
+    ranked = with_position(chart_scores(merged, period), order, "_place", "bigint")
+    # One row per period.
+    firsts = ranked.groupBy(F.col(period).alias("_period")).agg(F.min("_place").alias("_first"))
+    return ranked.join(firsts, F.col(period).eqNullSafe(F.col("_period"))).select(
+        period, "track", "listeners", "score", (F.col("_place") - F.col("_first") + 1).cast("int").alias("position")
+    )
+
+
 def monthly_top_tracks(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played tracks of every (year, month) of the ``day`` column."""
     monthly = lines.groupBy(

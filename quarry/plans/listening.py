@@ -62,6 +62,22 @@ SELECT track, listeners, score,
 FROM scores
 """
 
+#: The chart of every calendar week by itself, as ``stream_weekly_hit_parade`` keeps it.
+WEEKLY_HIT_PARADE_SQL = """
+WITH merged AS (
+  SELECT CAST(date_trunc('week', logged_at) AS DATE) AS week_start, "user", track,
+         SUM(COALESCE("local", 0) + COALESCE(radio, 0)) AS plays, SUM(COALESCE(skip, 0)) AS skips
+  FROM (SELECT DISTINCT * FROM listens) WHERE logged_at IS NOT NULL GROUP BY ALL),
+scores AS (
+  SELECT week_start, track, COUNT(*) FILTER (WHERE plays > 0) AS listeners,
+         CAST(SUM(plays - skips) AS BIGINT) AS score
+  FROM merged GROUP BY ALL)
+SELECT week_start, track, listeners, score,
+       CAST(ROW_NUMBER() OVER (PARTITION BY week_start ORDER BY listeners DESC, score DESC, track ASC) AS INTEGER)
+         AS position
+FROM scores
+"""
+
 
 def listeners_per_track(spark: SparkSession, data_dir: str, min_plays: int = 0) -> DataFrame:
     """Exact number of distinct users whose merged plays of a track exceed ``min_plays``."""

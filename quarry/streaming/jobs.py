@@ -189,6 +189,35 @@ def stream_hit_parade(lines: DataFrame, base: str, trigger: Trigger | None = Non
     return _read_published(spark, f"{base}/chart")
 
 
+def stream_weekly_hit_parade(
+    lines: DataFrame, base: str, trigger: Trigger | None = None, lateness: str = "1 day"
+) -> DataFrame:
+    """Keep one listening chart per calendar week current while log lines stream in.
+
+    A line belongs to the week, Monday to Sunday in the session's time zone, of its
+    ``logged_at``. Lines may come up to ``lateness`` behind the newest one of earlier
+    batches; older ones are ignored, replays among them. State is therefore bounded:
+    lines are remembered for that long to drop exact repeats, and a week's counters
+    until the week has closed. The stored totals of closed weeks stay readable.
+    Lines without ``logged_at`` belong to no week.
+
+    Returns ``week_start, track, listeners, score, position`` for every week,
+    the one still open included.
+    """
+    # Windows start at fixed distances from 1970 in UTC, so they are laid over the local clock time.
+    clock = lines.where(F.col("logged_at").isNotNull()).withColumn(
+        "_clock", F.from_utc_timestamp("logged_at", F.current_timezone())
+    )
+    distinct = clock.withWatermark("_clock", lateness).dropDuplicates()
+    # 1970 began on a Thursday: the first Monday came four days later.
+    by_week = distinct.withColumn("_week", F.window("_clock", "7 days", startTime="4 days"))
+    aggs = [F.sum(F.coalesce(F.col(c), F.lit(0).cast("bigint"))).alias(c) for c in L.COUNTERS]
+    totals = keyed_totals(by_week, ["_week", "user", "track"], aggs, base, "weekly_counters", trigger)
+    days = F.floor(F.unix_seconds("_week.start") / 86400).cast("int")
+    merged = totals.withColumn("week_start", F.date_from_unix_date(days)).drop("_week")
+    return L.hit_parade_by(merged, "week_start")
+
+
 def stream_listening_time(plays: DataFrame, base: str, trigger: Trigger | None = None) -> DataFrame:
     """Listening milliseconds per (track_id, user_id) from a stream of play sessions.
 

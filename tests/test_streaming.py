@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import listening as L
 from quarry.operators import retail as R
+from quarry.session import session_setting
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import jobs
 
@@ -53,6 +54,36 @@ def test_counters_and_chart_across_restart_and_replay(spark, tmp_path):
     assert sorted(chart.collect()) == sorted(want.collect())
 
 
+def test_weekly_charts_forget_closed_weeks(spark, tmp_path):
+    src, base = str(tmp_path / "in"), str(tmp_path / "job")
+    schema, t0, day = SCHEMAS["listens"], time.time() - 1000, 24 * 60
+    # 2024-01-01 is a Monday. The first line of a week and the last minute of the one before differ in week.
+    first = [
+        listen("a", "t1", 1, 0, 0, 0),
+        listen("b", "t1", None, 2, 1, 7 * day - 1),
+        listen("b", "t2", 0, 0, 4, 7 * day - 1),
+        listen("a", "t2", 1, 0, 0, 7 * day),
+    ]
+    second = [listen("a", "t1", 0, 0, 2, 16 * day), listen("c", "t2", 5, 0, 0, 16 * day)]
+    nowhen = [("a", "t1", 9, 0, 0, AT.date(), None, "f")]
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+            return sorted(tuple(row) for row in jobs.stream_weekly_hit_parade(stream, base).collect())
+
+    arrive(spark, first + first[:1] + nowhen, schema, src, t0)
+    weeks = [AT.date() + dt.timedelta(days=7 * n) for n in range(3)]
+    closed = [(weeks[0], "t1", 2, 2, 1), (weeks[0], "t2", 0, -4, 2), (weeks[1], "t2", 1, 1, 1)]
+    assert run() == closed
+    arrive(spark, second, schema, src, t0 + 1)
+    arrive(spark, first, schema, src, t0 + 2)  # the first file replayed
+    assert run() == [*closed, (weeks[2], "t1", 0, -2, 2), (weeks[2], "t2", 1, 5, 1)]
+    # Of six lines and pairs only the last two are left, both among remembered lines and among counters.
+    state = spark.read.format("statestore").option("path", f"{base}/checkpoints/weekly_counters")
+    assert [state.option("operatorId", n).load().count() for n in range(2)] == [2, 2]
+
+
 def test_revenue_trace_and_listening_time(spark, tmp_path):
     t0 = time.time() - 1000
     sales_src, base = str(tmp_path / "sales"), str(tmp_path / "job")
