@@ -145,3 +145,21 @@ def test_totals_come_from_a_snapshot_and_the_updates_since(spark, tmp_path):
     spark.createDataFrame([("late", 1)], "k string, n long").write.mode("append").parquet(f"{base}/sums/updates/batch=0")
     assert jobs.read_keyed_totals(spark, base, "sums", ["k"], 2).count() == 4
     assert spark.read.parquet(f"{base}/sums/snapshots/batch=4").count() == 4
+
+
+def test_chart_follows_changed_pairs_without_python_per_pair(spark, tmp_path):
+    src, base = str(tmp_path / "in"), str(tmp_path / "job")
+    schema, t0 = SCHEMAS["listens"], time.time() - 1000
+    # A pair that stops counting as a listener, one that starts to, and one without a user.
+    files = [
+        [listen("a", "t1", 2, 0, 0, 1), listen("b", "t1", 0, 0, 1, 1), listen(None, "t2", 1, 0, 0, 1)],
+        [listen("a", "t1", -2, 0, 0, 2), listen("b", "t1", 0, 5, 0, 2), listen(None, "t2", 1, 0, 0, 2)],
+        [listen("a", "t3", 0, 0, 1, 3)],
+    ]
+    for number, rows in enumerate(files):
+        arrive(spark, rows, schema, src, t0 + number)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    chart = jobs.stream_hit_parade(stream, base)
+    assert sorted(tuple(r) for r in chart.collect()) == [("t1", 1, 4, 1), ("t2", 1, 2, 2), ("t3", 0, -1, 3)]
+    state = spark.read.format("state-metadata").load(f"{base}/checkpoints/hit_parade")
+    assert {r.operatorName for r in state.collect()} == {"dedupe", "stateStoreSave"}
