@@ -163,3 +163,12 @@ def test_chart_follows_changed_pairs_without_python_per_pair(spark, tmp_path):
     assert sorted(tuple(r) for r in chart.collect()) == [("t1", 1, 4, 1), ("t2", 1, 2, 2), ("t3", 0, -1, 3)]
     state = spark.read.format("state-metadata").load(f"{base}/checkpoints/hit_parade")
     assert {r.operatorName for r in state.collect()} == {"dedupe", "stateStoreSave"}
+
+
+def test_state_lies_on_disk(spark, tmp_path):
+    src, base = str(tmp_path / "in"), str(tmp_path / "job")
+    arrive(spark, [listen("a", "t1", 1, 0, 0, 1)], SCHEMAS["listens"], src, time.time() - 1000)
+    jobs.stream_load_counters(spark.readStream.schema(SCHEMAS["listens"]).parquet(src), base)
+    with open(f"{base}/checkpoints/counters/offsets/0") as file:
+        assert "RocksDBStateStoreProvider" in file.read()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
