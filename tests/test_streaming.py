@@ -172,3 +172,24 @@ def test_state_lies_on_disk(spark, tmp_path):
     with open(f"{base}/checkpoints/counters/offsets/0") as file:
         assert "RocksDBStateStoreProvider" in file.read()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_one_trigger_reads_many_numbered_batches(spark, tmp_path):
+    src, schema, t0 = str(tmp_path / "points"), "x double, y double, part long", time.time() - 1000
+    # Batch 1 comes in two files, and batch 3 is empty.
+    files = [[(0.1, 0.1, 0), (0.9, 0.9, 0), (0.5, 0.5, 1)], [(0.9, 0.9, 1), (0.2, 0.0, 2)], [(1.0, 0.0, 4)]]
+
+    def run(job, base, taken):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", taken).parquet(src)
+        return sorted(tuple(row) for row in job(stream, str(tmp_path / base), number="part").collect())
+
+    for number, rows in enumerate(files[:2]):
+        arrive(spark, rows, schema, src, t0 + number)
+    ratios = [(0, 2, 1, 2.0), (1, 2, 1, 2.0), (2, 1, 1, 4.0)]
+    running = [(0, 2, 1, 2.0), (1, 4, 2, 2.0), (2, 5, 3, 2.4)]
+    for taken in (1, 2):
+        assert run(jobs.stream_batch_ratio, f"ratio{taken}", taken) == ratios
+        assert run(jobs.stream_running_ratio, f"running{taken}", taken) == running
+    arrive(spark, files[2], schema, src, t0 + 2)
+    assert run(jobs.stream_batch_ratio, "ratio2", 2) == [*ratios, (4, 1, 0, 0.0)]
+    assert run(jobs.stream_running_ratio, "running2", 2) == [*running, (4, 6, 3, 2.0)]
