@@ -151,7 +151,9 @@ def _join_appends(appends: DataFrame, piece_bits: int) -> DataFrame:
     their cells, so that one cell's many appends are shared by many tasks.
     """
     order = [*CELL_KEY, "seq", "value"]
-    rows = materialize(appends.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "appends")
+    # From here on the place among all rows stands for the longer ``seq``.
+    placed = appends.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).drop("seq")
+    rows = materialize(placed, "appends")
 
     def joined(place: str) -> Column:
         texts = F.array_sort(F.collect_list(F.struct(place, "value")))
@@ -216,7 +218,8 @@ def apply_cell_changes(cells: DataFrame, mutations: DataFrame, piece_bits: int =
     after = deltas.join(last.select(*CELL_KEY, "reset_seq"), list(CELL_KEY), "left").where(
         F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq"))
     )
-    after = materialize(after, "cell-deltas")
+    # Sums don't depend on the order, so only appends keep their place in it.
+    after = materialize(after.select(*CELL_KEY, "op", "value", F.when(op == APPEND, F.col("seq")).alias("seq")), "cell-deltas")
     added = after.where(op == INCREMENT).groupBy(*CELL_KEY).agg(F.sum(F.col("value").cast("bigint")).alias("inc"))
     appended = _join_appends(after.where(op == APPEND).select(*CELL_KEY, "seq", "value"), piece_bits)
     # Every cell of a delta has a row in one of the two, and every reset one in the last.

@@ -210,3 +210,15 @@ def test_repeated_change_keys_resolved_by_order(spark):
     assert got == [("a", 1), ("b", 21), ("c", 30)]
     upd = sorted(tuple(r) for r in K.update_column(table, changes, "k", "v", order=["seq"]).collect())
     assert upd == [("a", 1), ("b", 21), ("c", 30)]
+
+
+def test_stored_changes_hold_their_place_only_where_it_matters(spark, monkeypatch):
+    stored, write = {}, C.materialize
+    monkeypatch.setattr(C, "materialize", lambda df, label: stored.setdefault(label, write(df, label)))
+    log = [(1, "append", "r", "f", "a", "x"), (3, "append", "r", "f", "a", "z"), (2, "append", "r", "f", "a", "y"), (4, "increment", "r", "f", "n", "5")]
+    cells = spark.createDataFrame([("r", "f", "n", "2")], "row_key string, family string, qualifier string, value string")
+    schema = "seq int, op string, row_key string, family string, qualifier string, value string"
+    got = C.apply_cell_changes(cells, spark.createDataFrame(log, schema))
+    assert sorted((r.qualifier, r.value) for r in got.collect()) == [("a", "xyz"), ("n", "7")]
+    assert "seq" not in stored["appends"].columns
+    assert [r.seq for r in stored["cell-deltas"].where("op = 'increment'").collect()] == [None]
