@@ -159,9 +159,10 @@ def _training_windows(texts: DataFrame, vocabulary: bytes, symbols: Symbols) ->
 
 
 def train_model(
-    texts: DataFrame, vocabulary: bytes, symbols: Symbols, rounds: int = 3, steps: int = 400, batch: int = 64
+    texts: DataFrame, vocabulary: bytes, symbols: Symbols, rounds: int = 3, steps: int = 400, batch: int = 64,
+    most_steps: int = 1600,
 ) -> attention.Params:
-    """Weights learned from all ``texts``; ``steps`` batches of windows per task and round, more tasks for more texts.
+    """Weights learned from all ``texts``; ``steps`` to ``most_steps`` batches per task and round, more tasks for more texts.
 
     Few texts are read repeatedly; beyond that, each window is read once.
     """
@@ -170,8 +171,10 @@ def train_model(
     total = windows.agg(F.sum("n")).first()[0] or 0
     if not total:
         return params
-    tasks = -(-total // (rounds * steps * batch))
-    dealt = F.pmod(F.xxhash64("windows"), F.lit(tasks * (rounds if total > rounds * steps * batch else 1)))
+    once = total > rounds * steps * batch
+    tasks = -(-total // (rounds * most_steps * batch))
+    steps = max(steps, -(-total // (rounds * tasks * batch)))
+    dealt = F.pmod(F.xxhash64("windows"), F.lit(tasks * (rounds if once else 1)))
     windows = windows.withColumn("part", dealt)
     shapes = {name: value.shape for name, value in params.items()}
 
@@ -185,7 +188,7 @@ def train_model(
         return learn
 
     for number in range(rounds):
-        turn = windows.where(F.col("part") % rounds == number) if total > rounds * steps * batch else windows
+        turn = windows.where(F.col("part") % rounds == number) if once else windows
         learned = turn.groupBy("part").applyInArrow(learner(params, number), "place long, value double")
         mean = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
         if len(mean):
@@ -199,8 +202,6 @@ def score_texts(
     docs: DataFrame,
     learn_from: Column,
     vocabulary: bytes,
-    share: float = 1 / 32,
-    extra: int = 1500,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -209,9 +210,8 @@ def score_texts(
     Tokens are the words of the lower-case text and one end. Scores are log10
     probabilities of the whole text: ``base_score`` by the counts of single
     words, ``score`` by the attention model. ``learn_from`` is a condition on the
-    input's columns; the rows it holds for are counted whole, and the model
-    trains on a ``share`` of them and ``extra`` more, chosen by a hash. A null or
-    empty text is an end alone. Repeated rows count, and are scored, each.
+    input's columns; the words of all rows it holds for are counted, and the
+    model trains on all of them. A null or empty text is an end alone. Repeated rows count, and are scored, each.
     ``vocabulary`` holds the bytes of a file of subwords and ranks.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -224,9 +224,7 @@ def score_texts(
     total, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, n_distinct = total + n_texts, n_distinct + (n_texts > 0)
     symbols = choose_symbols(counts, vocabulary)
-    chance = min(1.0, share + extra / max(1, n_texts))
-    sample = taught.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int(chance * (1 << 20)))
-    params = train_model(sample, vocabulary, symbols)
+    params = train_model(taught, vocabulary, symbols)
 
     frequent = counts.where(F.col("n") > total / _FREQUENT).toArrow()
     hashes = split_words(frequent["word"].combine_chunks()).hashes()

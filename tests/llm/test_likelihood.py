@@ -104,3 +104,11 @@ def test_scores_of_a_small_corpus(spark, tmp_path, monkeypatch):
         gain += (row.score - row.base_score) * bool(row.held_out)
     assert gain > 0  # the order of words, which the base ignores, is what the model learned
     assert likelihood.score_texts(table.limit(0), table.doc_id > 0, vocabulary()).count() == 0
+
+
+def test_the_model_trains_on_every_text(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(likelihood, "train_model", lambda texts, *_: seen.append(texts.count()) or attention.new_params())
+    table = spark.range(4000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    likelihood.score_texts(table, table.doc_id % 4 > 0, vocabulary())
+    assert seen == [3000]
