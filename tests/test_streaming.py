@@ -193,3 +193,15 @@ def test_one_trigger_reads_many_numbered_batches(spark, tmp_path):
     arrive(spark, files[2], schema, src, t0 + 2)
     assert run(jobs.stream_batch_ratio, "ratio2", 2) == [*ratios, (4, 1, 0, 0.0)]
     assert run(jobs.stream_running_ratio, "running2", 2) == [*running, (4, 6, 3, 2.0)]
+
+
+def test_tasks_put_together_few_rows_of_large_keyed_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_ROWS", 100, raising=False)
+    path = f"{tmp_path}/job/totals"
+    for batch in (0, 1):
+        updates = spark.range(3000 * (1 + batch)).select("id", F.lit(batch).alias("n"))
+        updates.write.parquet(f"{path}/updates/batch={batch}")
+    totals = jobs.read_keyed_totals(spark, f"{tmp_path}/job", "totals", ["id"])
+    tasks = totals.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 6000 and max(task["count"] for task in tasks) < 200
+    assert totals.agg(F.sum("n")).first()[0] == 6000
