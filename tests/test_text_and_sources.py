@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import types as T
 from quarry.operators import text as X
 from quarry.session import unique_name
 from quarry.sources import sinks
-from quarry.sources.text import number_lines, read_delimited, read_text_tree
+from quarry.sources.text import number_lines, read_delimited, read_lines, read_text_tree
+from table_helpers import plan_of
 
 # Made-up sentences for the test.
 SENTENCES = ["Hello world", "Spark counts\tletters\nfine", "a b  c", "\U0001F600 x"]
@@ -50,6 +52,31 @@ def test_text_tree_keeps_carriage_returns_and_folders(spark, tmp_path):
                    ("lang=fr/source=s2/deep", ""), ("lang=fr/source=s2/deep", "x"), ("lang=fr/source=s2/deep", "y")]
 
 
+def test_text_tree_reads_small_files_whole_and_others_by_line(spark, tmp_path):
+    folder = tmp_path / "small"
+    folder.mkdir()
+    # Made-up contents for the test, some of them deliberately invalid UTF-8.
+    contents = [b"", b"\n", b"\n\n", b"a", b"a\nb\r\n\n", b"\xef\xbb\xbfmarked\n\xef\xbb\xbf", b"\xff\xfe\n\xc3(\n", "é\u2028\n日本".encode(),
+                b"\xef\xbb\xbf", b"\xef\xbb\xbf\n", b"\xef\xbb"]
+    for number, content in enumerate(contents):
+        (folder / f"{number}.txt").write_bytes(content)
+
+    def both():
+        tree = read_text_tree(spark, str(tmp_path))
+        lines = read_lines(spark, str(tmp_path), recursive=True)
+        got, expected = (sorted(bytes(r[0]) for r in df.select(F.col(name).cast("binary")).collect())
+                         for df, name in ((tree, "line"), (lines, "value")))
+        assert got == expected
+        return plan_of(tree), len(got)
+
+    # A line reader for each small file costs many times what reading the file does.
+    plan, n_lines = both()
+    assert "binaryFile" in plan and "FileScan text" not in plan
+    (folder / "large.txt").write_bytes(b"some line\n" * 110_000)
+    (folder / "packed.txt.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
+    assert both()[1] == n_lines + 110_002
+
+
 def test_delimited_log_with_trailing_space_and_bad_lines(spark, tmp_path):
     path = tmp_path / "log.txt"
     path.write_text("user2 track2 1 6 2 \nuser3 track10 4 0 1 extra\nuser4 track1 x 1 1\n")
