@@ -68,6 +68,11 @@ def windows_of(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
     return out, text
 
 
+def _rows(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The table's row of every symbol; places outside a text take the last row."""
+    return table.take(symbols, axis=0, mode="wrap")
+
+
 def _row_sums(rows: np.ndarray) -> np.ndarray:
     return rows @ np.ones(rows.shape[-1], np.float32)
 
@@ -79,13 +84,13 @@ def _reach(params: Params) -> np.ndarray:
 
 def _look(params: Params, reach: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights that each predicting symbol gives to the window, (windows, STEP, WINDOW), and what it finds."""
-    weights = params["query"][seen[:, CONTEXT:]] @ params["key"][seen].transpose(0, 2, 1)
+    weights = _rows(params["query"], seen[:, CONTEXT:]) @ _rows(params["key"], seen).transpose(0, 2, 1)
     weights += reach
     early = np.flatnonzero(seen[:, 0] < 0)  # only the first window of a text has places before its start
     weights[early] += np.where(seen[early] < 0, _NONE, np.float32(0))[:, None]
     np.exp(np.minimum(weights, 60, out=weights), out=weights)
     weights /= (_row_sums(weights) + np.float32(1e-30))[..., None]
-    return weights, weights @ params["value"][seen]
+    return weights, weights @ _rows(params["value"], seen)
 
 
 def _recent(seen: np.ndarray) -> list[np.ndarray]:
@@ -97,7 +102,7 @@ def _hidden(params: Params, found: np.ndarray, recent: list[np.ndarray]) -> np.n
     hidden = found @ params["found"]
     hidden += params["shift"]
     for name, symbols in zip(_RECENT, recent, strict=True):
-        hidden += params[name][symbols]
+        hidden += _rows(params[name], symbols)
     return np.maximum(hidden, 0, out=hidden)
 
 
@@ -110,6 +115,14 @@ def _choose(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndar
     return picked - np.log(total), shares, total[:, None]
 
 
+def _choice_gradient(shares: np.ndarray, total: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Gradient of the mean loss by the logits, written over ``shares``."""
+    n = len(chosen)
+    shares /= total * n
+    shares.reshape(-1)[np.arange(n) * shares.shape[1] + chosen] -= np.float32(1 / n)
+    return shares
+
+
 def _by_class(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Predicted places in the order of their symbols' classes, and where each class starts."""
     inside = np.flatnonzero(targets >= 0)
@@ -118,6 +131,15 @@ def _by_class(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return inside[order], np.searchsorted(classes[order], np.arange(CLASSES + 1))
 
 
+def _member_logits(params: Params, hidden: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Every row's logits within its class; rows stand in the order of their classes."""
+    logits = np.repeat(params["member_shift"], np.diff(ends), axis=0)
+    for number in np.flatnonzero(np.diff(ends)):
+        rows = slice(ends[number], ends[number + 1])
+        logits[rows] += hidden[rows] @ params["member"][number]
+    return logits
+
+
 def log_chances(params: Params, windows: np.ndarray, most: int = 1024) -> np.ndarray:
     """Natural log of the chance of every predicted symbol as (windows, STEP), 0 outside texts."""
     reach = _reach(params)
@@ -132,58 +154,56 @@ def log_chances(params: Params, windows: np.ndarray, most: int = 1024) -> np.nda
         recent = [symbols[places] for symbols in _recent(part[:, :-1])]
         hidden = _hidden(params, np.concatenate(found).reshape(-1, _SIZE)[places], recent)
         logs = _choose(hidden @ params["class"] + params["class_shift"], targets // CLASSES)[0]
-        for number in np.flatnonzero(np.diff(ends)):
-            rows = slice(ends[number], ends[number + 1])
-            logits = hidden[rows] @ params["member"][number] + params["member_shift"][number]
-            logs[rows] += _choose(logits, targets[rows] % CLASSES)[0]
+        logs += _choose(_member_logits(params, hidden, ends), targets % CLASSES)[0]
         out[start : start + most].reshape(-1)[places] = logs
     return out
 
 
 def _by_symbol(rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Rows added up by symbol."""
-    symbols = np.where(symbols < 0, SYMBOLS, symbols).reshape(-1)
-    order = np.argsort(symbols, kind="stable")
-    starts = np.flatnonzero(np.diff(symbols[order], prepend=-1))
-    out = np.zeros((SYMBOLS + 1, rows.shape[-1]), np.float32)
-    out[symbols[order][starts]] = np.add.reduceat(rows.reshape(-1, rows.shape[-1])[order], starts, axis=0)
-    return out
+    # Two neighbouring numbers are added at once, as the parts of a complex one.
+    pairs = np.ascontiguousarray(rows).view(np.complex64)
+    width = pairs.shape[-1]
+    at = np.where(symbols < 0, SYMBOLS, symbols).reshape(-1, 1) * np.int64(width) + np.arange(width)
+    out = np.zeros((SYMBOLS + 1) * width, np.complex64)
+    np.add.at(out, at.reshape(-1), pairs.reshape(-1))
+    return out.view(np.float32).reshape(SYMBOLS + 1, -1)
 
 
 def gradients(params: Params, windows: np.ndarray) -> tuple[Params, float]:
     """Gradients of the mean loss over the predicted symbols of windows, and that loss."""
     seen, targets = windows[:, :-1], windows[:, CONTEXT + 1 :].reshape(-1)
     places, ends = _by_class(targets)
-    targets, n = targets[places].astype(np.int64), len(places)
+    targets = targets[places].astype(np.int64)
     weights, found = _look(params, _reach(params), seen)
     recent = [symbols[places] for symbols in _recent(seen)]
     found_here = found.reshape(-1, _SIZE)[places]
     hidden = _hidden(params, found_here, recent)
-    logs, d_class, total = _choose(hidden @ params["class"] + params["class_shift"], targets // CLASSES)
-    d_class /= total * n
-    d_class[np.arange(n), targets // CLASSES] -= 1 / n
+    logs, *shares = _choose(hidden @ params["class"] + params["class_shift"], targets // CLASSES)
+    d_class = _choice_gradient(*shares, targets // CLASSES)
+    more, *shares = _choose(_member_logits(params, hidden, ends), targets % CLASSES)
+    d_logits = _choice_gradient(*shares, targets % CLASSES)
     d_hidden = d_class @ params["class"].T
     d_member, d_member_shift = np.zeros_like(params["member"]), np.zeros_like(params["member_shift"])
-    for number in np.flatnonzero(np.diff(ends)):
+    used = np.flatnonzero(np.diff(ends))
+    d_member_shift[used] = np.add.reduceat(d_logits, ends[used], axis=0)
+    for number in used:
         rows = slice(ends[number], ends[number + 1])
-        logits = hidden[rows] @ params["member"][number] + params["member_shift"][number]
-        part, d_part, total = _choose(logits, targets[rows] % CLASSES)
-        logs[rows] += part
-        d_part /= total * n
-        d_part[np.arange(len(part)), targets[rows] % CLASSES] -= 1 / n
-        d_member[number], d_member_shift[number] = hidden[rows].T @ d_part, d_part.sum(axis=0)
-        d_hidden[rows] += d_part @ params["member"][number].T
+        np.matmul(hidden[rows].T, d_logits[rows], out=d_member[number])
+        d_hidden[rows] += d_logits[rows] @ params["member"][number].T
     d_hidden *= hidden > 0
     d_found = np.zeros((len(windows) * STEP, _SIZE), np.float32)
     d_found[places] = d_hidden @ params["found"].T
     d_found = d_found.reshape(len(windows), STEP, _SIZE)
-    d_weights = d_found @ params["value"][seen].transpose(0, 2, 1)
+    d_weights = d_found @ _rows(params["value"], seen).transpose(0, 2, 1)
     d_look = weights * (d_weights - _row_sums(d_weights * weights)[..., None])
     asking = seen[:, CONTEXT:]
+    asked = d_look.transpose(0, 2, 1) @ _rows(params["query"], asking)
+    d_seen = _by_symbol(np.concatenate([asked, weights.transpose(0, 2, 1) @ d_found], axis=2), seen)
     return {
-        "query": _by_symbol(d_look @ params["key"][seen], asking),
-        "key": _by_symbol(d_look.transpose(0, 2, 1) @ params["query"][asking], seen),
-        "value": _by_symbol(weights.transpose(0, 2, 1) @ d_found, seen),
+        "query": _by_symbol(d_look @ _rows(params["key"], seen), asking),
+        "key": d_seen[:, :_SIZE],
+        "value": d_seen[:, _SIZE:],
         "near": np.bincount(_DISTANCE[~_AHEAD], d_look.sum(axis=0)[~_AHEAD], minlength=WINDOW).astype(np.float32),
         "found": found_here.T @ d_hidden,
         **{name: _by_symbol(d_hidden, symbols) for name, symbols in zip(_RECENT, recent, strict=True)},
@@ -192,14 +212,14 @@ def gradients(params: Params, windows: np.ndarray) -> tuple[Params, float]:
         "class_shift": d_class.sum(axis=0),
         "member": d_member,
         "member_shift": d_member_shift,
-    }, float(-logs.mean())
+    }, float(-(logs + more).mean())
 
 
 def train(params: Params, windows: np.ndarray, steps: int, rate: float = 0.005, batch: int = 64, seed: int = 0) -> Params:
     """Weights after ``steps`` batches of windows, taken in shuffled passes; the steps shrink towards the end."""
     params = {name: value.copy() for name, value in params.items()}
     random = np.random.default_rng(seed)
-    moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in params.items()}
+    moments = {name: tuple(np.zeros_like(value) for _ in range(3)) for name, value in params.items()}
     order = np.empty(0, np.int64)
     for step in range(1, steps + 1):
         while len(order) < batch:
@@ -208,8 +228,16 @@ def train(params: Params, windows: np.ndarray, steps: int, rate: float = 0.005,
         order = order[batch:]
         scale = np.float32(rate * (1 - 0.8 * step / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step))
         for name, gradient in found.items():
-            first, second = moments[name]
-            first += np.float32(0.1) * (gradient - first)
-            second += np.float32(0.01) * (gradient * gradient - second)
-            params[name] -= scale * first / (np.sqrt(second) + np.float32(1e-8))
+            first, second, change = moments[name]
+            np.subtract(gradient, first, out=change)
+            change *= np.float32(0.1)
+            first += change
+            np.multiply(gradient, gradient, out=change)
+            change -= second
+            change *= np.float32(0.01)
+            second += change
+            np.sqrt(second, out=change)
+            change += np.float32(1e-8)
+            np.divide(np.multiply(first, scale, out=gradient), change, out=change)
+            params[name] -= change
     return params

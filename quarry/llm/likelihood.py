@@ -171,11 +171,11 @@ def train_model(
     total = windows.agg(F.sum("n")).first()[0] or 0
     if not total:
         return params
-    once = total > rounds * steps * batch
+    turns = rounds if total > rounds * steps * batch else 1
     tasks = -(-total // (rounds * most_steps * batch))
     steps = max(steps, -(-total // (rounds * tasks * batch)))
-    dealt = F.pmod(F.xxhash64("windows"), F.lit(tasks * (rounds if once else 1)))
-    windows = windows.withColumn("part", dealt)
+    dealt = F.pmod(F.xxhash64("windows"), F.lit(tasks * turns))
+    windows = windows.select("windows", (dealt % turns).alias("turn"), F.floor(dealt / turns).cast("int").alias("part"))
     shapes = {name: value.shape for name, value in params.items()}
 
     def learner(start: attention.Params, number: int) -> Callable[[pa.Table], pa.Table]:
@@ -188,7 +188,7 @@ def train_model(
         return learn
 
     for number in range(rounds):
-        turn = windows.where(F.col("part") % rounds == number) if once else windows
+        turn = windows.where(F.col("turn") == number % turns).repartitionById(tasks, "part")  # a part for each task
         learned = turn.groupBy("part").applyInArrow(learner(params, number), "place long, value double")
         mean = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
         if len(mean):

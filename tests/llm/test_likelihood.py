@@ -64,6 +64,16 @@ def test_gradients_equal_differences():
         assert change == pytest.approx(2 * float((gradient * way).sum()), rel=0.05, abs=3e-5), name
 
 
+def test_rows_add_up_by_symbol():
+    random = np.random.default_rng(2)
+    symbols = random.integers(-1, 9, (7, 30)).astype(np.int16)
+    rows = random.normal(0, 1, (7, 30, 6)).astype(np.float32)
+    sums = attention._by_symbol(rows, symbols)
+    assert sums.shape == (attention.SYMBOLS + 1, 6)
+    for symbol in range(-1, 10):  # places outside a text, -1, count for the last row
+        assert np.allclose(sums[symbol], rows[symbols == symbol].sum(axis=0), atol=1e-5)
+
+
 def test_words_encode_alike_alone_and_together():
     subwords = likelihood.Subwords(vocabulary())
     words = ["the", "don't", "...", "12ab", "é", "a ", " b", "　", "日本語", "x" * 3000, "<|endoftext|>"]
